@@ -7,11 +7,29 @@ The functions only wire inputs to operators; the work is in ``sources``,
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stagelens.inputs import Inputs
-from stagelens.plans import contract, event_study, quality, reports
-from stagelens.sources import calendar, feed, registry
+from stagelens.plans import (
+    build,
+    contract,
+    event_study,
+    incremental,
+    measures,
+    profile,
+    quality,
+    reports,
+    star,
+    validation,
+)
+from stagelens.session import ensure_checkpoint_dir
+from stagelens.sources import calendar, feed, registry, tables
+from stagelens.sources.feed import FACT_COLUMNS
+from stagelens.streaming import ingest
 
 
 # --- building blocks -------------------------------------------------------------
@@ -268,3 +286,214 @@ def event_contract_check(spark: SparkSession, base_dir: str) -> DataFrame:
 def contract_readiness(spark: SparkSession, base_dir: str) -> DataFrame:
     orders = Inputs(spark, base_dir).stage_orders
     return contract.contract_readiness(contract.event_contract_check(orders), orders)
+
+
+# --- exploration of the merged panel -----------------------------------------------
+
+
+def dataset_overview(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile.dataset_overview(Inputs(spark, base_dir).merged)
+
+
+def missing_by_column(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile.missing_by_column(Inputs(spark, base_dir).merged)
+
+
+def missing_by_group(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile.missing_by_group(Inputs(spark, base_dir).merged)
+
+
+def column_cardinality(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile.column_cardinality(Inputs(spark, base_dir).merged)
+
+
+def impossible_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile.impossible_values(Inputs(spark, base_dir).merged)
+
+
+def duplicate_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile.duplicate_rows(Inputs(spark, base_dir).merged)
+
+
+def quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile.quality_summary(Inputs(spark, base_dir).merged)
+
+
+def describe_measures(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile.describe_measures(Inputs(spark, base_dir).merged)
+
+
+def describe_measures_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile.describe_measures_approx(Inputs(spark, base_dir).merged)
+
+
+def histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile.histogram(Inputs(spark, base_dir).merged)
+
+
+def box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Box-plot figures for the whole panel, per station, per month of year and per event period."""
+    i = Inputs(spark, base_dir)
+    long = (
+        profile.box_input(i.merged, "none")
+        .unionByName(profile.box_input(i.merged, "station_id"))
+        .unionByName(profile.box_input(i.merged, "month"))
+        .unionByName(profile.period_box_input(i.event_panel(7)))
+    )
+    return profile.box_stats(long)
+
+
+def station_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile.station_statistics(Inputs(spark, base_dir).merged)
+
+
+def station_leaderboards(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile.station_leaderboards(profile.station_statistics(Inputs(spark, base_dir).merged))
+
+
+def monthly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile.monthly_counts(Inputs(spark, base_dir).merged)
+
+
+def monthly_means(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile.monthly_means(Inputs(spark, base_dir).merged)
+
+
+def year_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile.year_comparison(Inputs(spark, base_dir).merged)
+
+
+# --- dashboard measures (whole selection by default) ----------------------------------
+
+
+def _sliced(spark: SparkSession, base_dir: str) -> DataFrame:
+    return measures.slice_panel(Inputs(spark, base_dir).merged)
+
+
+def slice_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _sliced(spark, base_dir)
+
+
+def kpi_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = Inputs(spark, base_dir)
+    return measures.kpi_counts(measures.slice_panel(i.merged), i.events)
+
+
+def guarded_average(spark: SparkSession, base_dir: str) -> DataFrame:
+    return measures.guarded_average(_sliced(spark, base_dir))
+
+
+def date_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return measures.date_coverage(_sliced(spark, base_dir))
+
+
+def daily_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return measures.daily_trend(_sliced(spark, base_dir))
+
+
+def daily_weather_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return measures.daily_weather_trend(_sliced(spark, base_dir))
+
+
+def stage_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    return measures.stage_timeline(_sliced(spark, base_dir))
+
+
+def date_hierarchy(spark: SparkSession, base_dir: str) -> DataFrame:
+    return measures.date_hierarchy(Inputs(spark, base_dir).merged)
+
+
+def active_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    return measures.active_days(Inputs(spark, base_dir).state)
+
+
+def measure_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return measures.measure_summary(_sliced(spark, base_dir))
+
+
+def stage_observations(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = Inputs(spark, base_dir)
+    return measures.stage_observations(measures.slice_panel(i.merged), i.state)
+
+
+def event_window_measures(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = Inputs(spark, base_dir)
+    return measures.event_window_measures(i.event_panel(7), i.events, i.stations)
+
+
+def context_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    return measures.context_labels(_sliced(spark, base_dir))
+
+
+def station_dense_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    return measures.station_dense_rank(_sliced(spark, base_dir))
+
+
+def rolling_daily_mean(spark: SparkSession, base_dir: str) -> DataFrame:
+    return measures.rolling_daily_mean(measures.daily_trend(_sliced(spark, base_dir)))
+
+
+def star_schema(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The reporting star schema's tables with their kind, size and columns."""
+    i = Inputs(spark, base_dir)
+    return star.star_catalog(star.star_schema(i.merged, i.event_panel(7), i.stations, i.events))
+
+
+# --- checks of the built tables ------------------------------------------------------
+
+
+def daily_state_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = Inputs(spark, base_dir)
+    return validation.daily_state_validation(i.state, i.events)
+
+
+def merged_panel_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = Inputs(spark, base_dir)
+    return validation.merged_panel_validation(i.merged, i.stations_raw, i.events)
+
+
+def build_overview(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = Inputs(spark, base_dir)
+    return validation.build_overview(i.state, i.merged, i.events)
+
+
+def panel_expectations(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = Inputs(spark, base_dir)
+    return validation.panel_expectations(i.merged, i.stations_raw, i.events)
+
+
+def key_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = Inputs(spark, base_dir)
+    return validation.key_violations(i.stations_raw, i.fact, i.events)
+
+
+# --- runs that write tables -------------------------------------------------------------
+
+
+def warehouse_publish(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the warehouse tables below the session's warehouse folder, unless a gate refuses."""
+    return build.warehouse_publish(Inputs(spark, base_dir), build.default_target(spark))
+
+
+def gated_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the gated build below the session's warehouse folder; one row per step reached."""
+    return build.gated_build(Inputs(spark, base_dir), build.default_target(spark))
+
+
+def feed_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build a store from the lines received in the first half of the arrival period, merge
+    the rest, and return the merged fact (equal to a full rebuild)."""
+    i = Inputs(spark, base_dir)
+    store = incremental.new_store(spark, ensure_checkpoint_dir(spark), "upsert")
+    cut = incremental.midpoint_cut(i.feed_lines)
+    store.initialize(i.feed_lines.filter(F.col("received_at") <= F.lit(cut)), i.stations_raw)
+    store.merge(i.feed_lines.filter(F.col("received_at") > F.lit(cut)), i.stations_raw)
+    return store.fact().select(*FACT_COLUMNS)
+
+
+def feed_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the raw feed into a fresh store and return the stored fact."""
+    i = Inputs(spark, base_dir)
+    root = os.path.join(ensure_checkpoint_dir(spark), f"stream-{uuid.uuid4().hex}")
+    store = ingest.ingest_feed(spark, base_dir, f"{tables.FEED_LINES}.parquet", i.stations_raw, root)
+    return store.fact().select(*FACT_COLUMNS)
