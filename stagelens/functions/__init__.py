@@ -4,6 +4,8 @@ from stagelens.functions.columns import (
     blank_to_null,
     count_nulls,
     is_finite_number_text,
+    mean,
+    mean_over,
     parse_day,
     parse_iso_date,
     parse_number,
@@ -18,6 +20,8 @@ __all__ = [
     "blank_to_null",
     "count_nulls",
     "is_finite_number_text",
+    "mean",
+    "mean_over",
     "parse_day",
     "parse_iso_date",
     "parse_number",

@@ -17,6 +17,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Decimal types: readings are snapped to ten decimals before rounding, and
+# summed with ten decimals for exact means.
+SNAP_DECIMAL = "decimal(38,10)"
+SUM_DECIMAL = "decimal(30,10)"
+
 # A decimal number with optional sign and exponent: "12", "-3.5", ".5", "1e3".
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # A calendar day, optionally followed by a wall-clock time of day.
@@ -88,12 +93,37 @@ def parse_stage(c: Column | str) -> Column:
 def round_half_away(c: Column | str, digits: int) -> Column:
     """Round half away from zero to ``digits`` decimals.
 
-    Computed as ``sign(x) * floor(|x| * 10^d + 0.5) / 10^d`` on the double value, so
-    the result does not depend on the decimal text of the operand.
+    The double is first taken to ten decimals (which removes binary noise such as
+    ``186.04999999999998`` for 186.05) and then rounded as a decimal, where a tie
+    goes away from zero.  Values outside the decimal range fall back to
+    ``sign(x) * floor(|x| * 10^d + 0.5) / 10^d``.
     """
     x = _col(c)
+    dec = x.try_cast(SNAP_DECIMAL)
     scale = float(10**digits)
-    return F.signum(x) * F.floor(F.abs(x) * F.lit(scale) + F.lit(0.5)) / F.lit(scale)
+    by_float = F.signum(x) * F.floor(F.abs(x) * F.lit(scale) + F.lit(0.5)) / F.lit(scale)
+    return F.when(dec.isNotNull(), F.round(dec, digits).cast("double")).otherwise(by_float)
+
+
+def mean(c: Column | str) -> Column:
+    """Mean of the non-NULL values, summed exactly as decimals.
+
+    Readings carry a few decimals, so an exact sum makes the mean independent of
+    the order in which partial sums are combined across tasks.  A group holding
+    a value too large for the decimal falls back to the double mean.
+    """
+    x = _col(c).cast("double")
+    dec = x.try_cast(SUM_DECIMAL)
+    return F.when(F.count(dec) == F.count(x), F.avg(dec).cast("double")).otherwise(F.avg(x))
+
+
+def mean_over(c: Column | str, window) -> Column:
+    """Windowed form of :func:`mean`."""
+    x = _col(c).cast("double")
+    dec = x.try_cast(SUM_DECIMAL)
+    return F.when(
+        F.count(dec).over(window) == F.count(x).over(window), F.avg(dec).over(window).cast("double")
+    ).otherwise(F.avg(x).over(window))
 
 
 def safe_pct(numerator: Column, denominator: Column) -> Column:

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stagelens.functions import mean
 from stagelens.functions import round_half_away as rnd
 from stagelens.operators.stats import describe, quantile_column, unpivot_measures
 from stagelens.sources.feed import MEASURES
@@ -42,11 +43,11 @@ def event_cards(events: DataFrame) -> DataFrame:
 def event_profiles(panel: DataFrame) -> DataFrame:
     """Per event and day offset: mean across stations of five measures (unrounded)."""
     return panel.groupBy("event_id", "row_no", "relative_day").agg(
-        F.avg("pm25_ugm3").alias("pm25_mean"),
-        F.avg("pm10_ugm3").alias("pm10_mean"),
-        F.avg("air_temp_c").alias("temp_mean"),
-        F.avg("rh_pct").alias("rh_mean"),
-        F.avg("wind_speed_ms").alias("wind_mean"),
+        mean("pm25_ugm3").alias("pm25_mean"),
+        mean("pm10_ugm3").alias("pm10_mean"),
+        mean("air_temp_c").alias("temp_mean"),
+        mean("rh_pct").alias("rh_mean"),
+        mean("wind_speed_ms").alias("wind_mean"),
     )
 
 
@@ -85,10 +86,10 @@ def pooled_profile(panel: DataFrame, measures: Sequence[str] = POLLUTANTS) -> Da
 def weather_profile(panel: DataFrame) -> DataFrame:
     """Per day offset: unrounded mean PM2.5, temperature, humidity and wind speed."""
     return panel.groupBy("relative_day").agg(
-        F.avg("pm25_ugm3").alias("pm25_mean"),
-        F.avg("air_temp_c").alias("temp_mean"),
-        F.avg("rh_pct").alias("rh_mean"),
-        F.avg("wind_speed_ms").alias("wind_mean"),
+        mean("pm25_ugm3").alias("pm25_mean"),
+        mean("air_temp_c").alias("temp_mean"),
+        mean("rh_pct").alias("rh_mean"),
+        mean("wind_speed_ms").alias("wind_mean"),
     )
 
 
@@ -113,8 +114,8 @@ def event_pre_post(panel: DataFrame) -> DataFrame:
     """Per event: pooled Pre and Post mean PM2.5 (1 dp) and the difference of the rounded means."""
     rel = F.col("relative_day")
     per = panel.groupBy("event_id", "row_no").agg(
-        rnd(F.avg(F.when(rel < 0, F.col("pm25_ugm3"))), 1).alias("pre_mean"),
-        rnd(F.avg(F.when(rel > 0, F.col("pm25_ugm3"))), 1).alias("post_mean"),
+        rnd(mean(F.when(rel < 0, F.col("pm25_ugm3"))), 1).alias("pre_mean"),
+        rnd(mean(F.when(rel > 0, F.col("pm25_ugm3"))), 1).alias("post_mean"),
     )
     return per.select(
         "event_id",
@@ -185,7 +186,7 @@ def sensitivity_profiles(
     holds the offset, so shared offsets are equal across widths by construction.
     """
     names = {"pm25_ugm3": "pm25_mean", "air_temp_c": "temp_mean", "rh_pct": "rh_mean", "wind_speed_ms": "wind_mean"}
-    per_offset = widest.groupBy("relative_day").agg(*[F.avg(m).alias(names[m]) for m in measures])
+    per_offset = widest.groupBy("relative_day").agg(*[mean(m).alias(names[m]) for m in measures])
     return _widths_panel(per_offset, widths).select(
         F.col("half_width").cast("int").alias("half_width"), "relative_day", *[names[m] for m in measures]
     )

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stagelens.functions import mean, mean_over
 from stagelens.functions import round_half_away as rnd
 from stagelens.operators.stats import exact_quantiles, quantile_column
 
@@ -82,10 +83,10 @@ def _completeness(value: str = "pm25_ugm3") -> Column:
 def guarded_average(sliced: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
     """Mean PM2.5 shown only when completeness is at least one half, with a caveat below 0.8."""
     per = sliced.groupBy(group_key(group_by).alias("group_key")).agg(
-        _completeness().alias("completeness"), F.avg("pm25_ugm3").alias("avg_pm25")
+        _completeness().alias("completeness"), mean("pm25_ugm3").alias("avg_pm25")
     )
     if not group_by:
-        per = sliced.agg(_completeness().alias("completeness"), F.avg("pm25_ugm3").alias("avg_pm25")).select(
+        per = sliced.agg(_completeness().alias("completeness"), mean("pm25_ugm3").alias("avg_pm25")).select(
             F.lit(None).cast("string").alias("group_key"), "*"
         )
     c = F.col("completeness")
@@ -117,16 +118,16 @@ def date_coverage(sliced: DataFrame) -> DataFrame:
 def daily_trend(sliced: DataFrame) -> DataFrame:
     """Per date: mean PM2.5 across stations and the stations reporting it."""
     return sliced.groupBy("date").agg(
-        F.avg("pm25_ugm3").alias("pm25_mean"), F.count("pm25_ugm3").alias("n_stations")
+        mean("pm25_ugm3").alias("pm25_mean"), F.count("pm25_ugm3").alias("n_stations")
     )
 
 
 def daily_weather_trend(sliced: DataFrame) -> DataFrame:
     """Per date: mean wind speed, humidity and temperature across stations."""
     return sliced.groupBy("date").agg(
-        F.avg("wind_speed_ms").alias("wind_mean"),
-        F.avg("rh_pct").alias("rh_mean"),
-        F.avg("air_temp_c").alias("temp_mean"),
+        mean("wind_speed_ms").alias("wind_mean"),
+        mean("rh_pct").alias("rh_mean"),
+        mean("air_temp_c").alias("temp_mean"),
     )
 
 
@@ -172,14 +173,14 @@ def measure_summary(
     """
     keyed = sliced.withColumn("group_key", group_key(group_by))
     per = keyed.groupBy("group_key").agg(
-        F.avg("pm25_ugm3").alias("pm25_mean"),
+        mean("pm25_ugm3").alias("pm25_mean"),
         F.max("pm25_ugm3").alias("pm25_max"),
-        F.avg("pm10_ugm3").alias("pm10_mean"),
+        mean("pm10_ugm3").alias("pm10_mean"),
         F.max("pm10_ugm3").alias("pm10_max"),
         _completeness(guard_column).alias("_guard"),
-        F.avg("air_temp_c").alias("temp_mean"),
-        F.avg("rh_pct").alias("rh_mean"),
-        F.avg("wind_speed_ms").alias("wind_mean"),
+        mean("air_temp_c").alias("temp_mean"),
+        mean("rh_pct").alias("rh_mean"),
+        mean("wind_speed_ms").alias("wind_mean"),
     )
     long = keyed.select(
         "group_key",
@@ -239,10 +240,10 @@ def event_window_measures(
     rel = F.col("relative_day")
     return j.groupBy(group_key(group_by).alias("group_key")).agg(
         F.count(F.lit(1)).alias("window_rows"),
-        F.avg(F.when(rel < 0, F.col("pm25_ugm3"))).alias("pm25_pre"),
-        F.avg(F.when(rel > 0, F.col("pm25_ugm3"))).alias("pm25_post"),
-        F.avg(F.when(rel < 0, F.col("pm10_ugm3"))).alias("pm10_pre"),
-        F.avg(F.when(rel > 0, F.col("pm10_ugm3"))).alias("pm10_post"),
+        mean(F.when(rel < 0, F.col("pm25_ugm3"))).alias("pm25_pre"),
+        mean(F.when(rel > 0, F.col("pm25_ugm3"))).alias("pm25_post"),
+        mean(F.when(rel < 0, F.col("pm10_ugm3"))).alias("pm10_pre"),
+        mean(F.when(rel > 0, F.col("pm10_ugm3"))).alias("pm10_post"),
     )
 
 
@@ -266,7 +267,7 @@ def context_labels(sliced: DataFrame, truncated_season: str = TRUNCATED_SEASON)
 
 def station_dense_rank(sliced: DataFrame) -> DataFrame:
     """Dense rank of stations by unrounded mean PM2.5, highest first; NULL means get NULL."""
-    per = sliced.groupBy("station_id").agg(F.avg("pm25_ugm3").alias("pm25_mean"))
+    per = sliced.groupBy("station_id").agg(mean("pm25_ugm3").alias("pm25_mean"))
     w = Window.orderBy(F.col("pm25_mean").desc())
     ranked = per.filter(F.col("pm25_mean").isNotNull()).select(
         "station_id", "pm25_mean", F.dense_rank().over(w).cast("int").alias("pm25_rank")
@@ -284,4 +285,4 @@ def rolling_daily_mean(trend: DataFrame) -> DataFrame:
     window over all days is small.
     """
     w = Window.orderBy(F.unix_date("date")).rangeBetween(-6, 0)
-    return trend.select("date", F.avg("pm25_mean").over(w).alias("pm25_roll7"))
+    return trend.select("date", mean_over("pm25_mean", w).alias("pm25_roll7"))

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stagelens.functions import mean
 from stagelens.functions import round_half_away as rnd
 from stagelens.operators.stats import describe, exact_quantiles, quantile_column, unpivot_measures
 from stagelens.sources.feed import MEASURES
@@ -250,7 +251,7 @@ def describe_measures_approx(panel: DataFrame, measures: Sequence[str] = MEASURE
     q = F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy)
     stats = long.groupBy("measure").agg(
         F.count(v).alias("count"),
-        F.avg(v).alias("mean"),
+        mean(v).alias("mean"),
         F.stddev_samp(v).alias("std"),
         F.min(v).alias("min"),
         q.alias("q"),
@@ -379,17 +380,17 @@ def station_statistics(panel: DataFrame) -> DataFrame:
     per = panel.groupBy("station_id").agg(
         F.first("station_name", ignorenulls=True).alias("station_name"),
         F.count(pm25).alias("pm25_count"),
-        F.avg(pm25).alias("pm25_mean"),
+        mean(pm25).alias("pm25_mean"),
         F.percentile(pm25, 0.5).alias("pm25_median"),
         F.stddev_samp(pm25).alias("pm25_std"),
         F.min(pm25).alias("pm25_min"),
         F.max(pm25).alias("pm25_max"),
-        F.avg(pm10).alias("pm10_mean"),
+        mean(pm10).alias("pm10_mean"),
         F.percentile(pm10, 0.5).alias("pm10_median"),
         F.stddev_samp(pm10).alias("pm10_std"),
-        F.avg("air_temp_c").alias("temp_mean"),
-        F.avg("rh_pct").alias("rh_mean"),
-        F.avg("wind_speed_ms").alias("wind_mean"),
+        mean("air_temp_c").alias("temp_mean"),
+        mean("rh_pct").alias("rh_mean"),
+        mean("wind_speed_ms").alias("wind_mean"),
     )
     doubles = [c for c in per.columns if c not in ("station_id", "station_name", "pm25_count")]
     return per.select("station_id", "station_name", "pm25_count", *[rnd(c, 2).alias(c) for c in doubles])
@@ -446,11 +447,11 @@ def monthly_counts(panel: DataFrame) -> DataFrame:
 def monthly_means(panel: DataFrame) -> DataFrame:
     """Per month: pooled unrounded means of five measures."""
     return panel.groupBy(F.date_format("date", "yyyy-MM").alias("year_month")).agg(
-        F.avg("pm25_ugm3").alias("pm25_mean"),
-        F.avg("pm10_ugm3").alias("pm10_mean"),
-        F.avg("air_temp_c").alias("temp_mean"),
-        F.avg("rh_pct").alias("rh_mean"),
-        F.avg("wind_speed_ms").alias("wind_mean"),
+        mean("pm25_ugm3").alias("pm25_mean"),
+        mean("pm10_ugm3").alias("pm10_mean"),
+        mean("air_temp_c").alias("temp_mean"),
+        mean("rh_pct").alias("rh_mean"),
+        mean("wind_speed_ms").alias("wind_mean"),
     )
 
 
@@ -460,5 +461,5 @@ def year_comparison(panel: DataFrame, years: Sequence[int] = (2022, 2023), measu
     rows = panel.filter(y.isin(*years))
     long = unpivot_measures(rows.withColumn("_y", y).withColumn("month", F.month("date")), ["_y", "month"], measures)
     return long.groupBy("measure", "month").agg(
-        *[F.avg(F.when(F.col("_y") == yr, F.col("value"))).alias(f"mean_{yr}") for yr in years]
+        *[mean(F.when(F.col("_y") == yr, F.col("value"))).alias(f"mean_{yr}") for yr in years]
     )

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stagelens.functions import mean, mean_over
 from stagelens.functions import round_half_away as rnd
 from stagelens.functions import safe_pct
+from stagelens.functions.columns import SUM_DECIMAL
 
 # Season ends used to close the last stage spell of a season: the last day of
 # the season, or the end of the data when the season is cut short.
@@ -26,13 +28,13 @@ def station_summary(fact: DataFrame, stations: DataFrame) -> DataFrame:
     agg = fact.groupBy("station_id").agg(
         F.count(F.lit(1)).alias("n_station_days"),
         F.count("pm25_ugm3").alias("n_pm25_obs"),
-        F.avg("pm25_ugm3").alias("pm25_mean"),
+        mean("pm25_ugm3").alias("pm25_mean"),
         F.min("pm25_ugm3").alias("pm25_min"),
         F.max("pm25_ugm3").alias("pm25_max"),
-        F.avg("pm10_ugm3").alias("pm10_mean"),
-        F.avg("air_temp_c").alias("temp_mean_c"),
-        F.avg("rh_pct").alias("rh_mean_pct"),
-        F.avg("wind_speed_ms").alias("wind_mean_ms"),
+        mean("pm10_ugm3").alias("pm10_mean"),
+        mean("air_temp_c").alias("temp_mean_c"),
+        mean("rh_pct").alias("rh_mean_pct"),
+        mean("wind_speed_ms").alias("wind_mean_ms"),
     )
     names = stations.select("station_id", "station_name")
     return agg.join(names, on="station_id", how="inner").select(
@@ -78,7 +80,7 @@ def monthly_pm25(enriched: DataFrame) -> DataFrame:
     """
     return enriched.groupBy("station_id", "year_month", "season", "is_policy_season").agg(
         F.count("pm25_ugm3").alias("n_obs"),
-        rnd(F.avg("pm25_ugm3"), 1).alias("pm25_mean"),
+        rnd(mean("pm25_ugm3"), 1).alias("pm25_mean"),
     ).select("station_id", "year_month", "season", "is_policy_season", "n_obs", "pm25_mean")
 
 
@@ -89,7 +91,7 @@ def station_rankings(enriched: DataFrame) -> DataFrame:
     """
     per = enriched.filter(F.col("season").isNotNull()).groupBy("season", "station_id", "station_name").agg(
         F.count("pm25_ugm3").alias("n_obs"),
-        rnd(F.avg("pm25_ugm3"), 1).alias("pm25_mean"),
+        rnd(mean("pm25_ugm3"), 1).alias("pm25_mean"),
     )
     w = Window.partitionBy("season").orderBy(F.col("pm25_mean").desc_nulls_last())
     return per.select(
@@ -107,11 +109,11 @@ def stage_summary(enriched: DataFrame) -> DataFrame:
     return enriched.filter(F.col("is_policy_season") == 1).groupBy("active_stage").agg(
         F.count(F.lit(1)).alias("n_station_days"),
         F.count("pm25_ugm3").alias("n_pm25_obs"),
-        rnd(F.avg("pm25_ugm3"), 1).alias("pm25_mean"),
-        rnd(F.avg("pm10_ugm3"), 1).alias("pm10_mean"),
-        rnd(F.avg("wind_speed_ms"), 2).alias("wind_mean_ms"),
-        rnd(F.avg("air_temp_c"), 1).alias("temp_mean_c"),
-        rnd(F.avg("rh_pct"), 1).alias("rh_mean_pct"),
+        rnd(mean("pm25_ugm3"), 1).alias("pm25_mean"),
+        rnd(mean("pm10_ugm3"), 1).alias("pm10_mean"),
+        rnd(mean("wind_speed_ms"), 2).alias("wind_mean_ms"),
+        rnd(mean("air_temp_c"), 1).alias("temp_mean_c"),
+        rnd(mean("rh_pct"), 1).alias("rh_mean_pct"),
     )
 
 
@@ -122,7 +124,7 @@ def event_window_series(windows: DataFrame, max_offset: int = 14) -> DataFrame:
         .groupBy("event_id", "row_no", "rel_day")
         .agg(
             F.count("pm25_ugm3").alias("n_stations_reporting"),
-            rnd(F.avg("pm25_ugm3"), 1).alias("pm25_mean_across_stations"),
+            rnd(mean("pm25_ugm3"), 1).alias("pm25_mean_across_stations"),
         )
     )
 
@@ -131,14 +133,14 @@ def station_vs_stage(enriched: DataFrame) -> DataFrame:
     """Per station and active stage over in-season days: PM2.5 observations and mean."""
     return enriched.filter(F.col("is_policy_season") == 1).groupBy("station_id", "active_stage").agg(
         F.count("pm25_ugm3").alias("n_obs"),
-        rnd(F.avg("pm25_ugm3"), 1).alias("pm25_mean"),
+        rnd(mean("pm25_ugm3"), 1).alias("pm25_mean"),
     )
 
 
 def _before_after_aggs(days: int):
     rel = F.col("rel_day")
-    before = F.avg(F.when(rel.between(-days, -1), F.col("pm25_ugm3")))
-    after = F.avg(F.when(rel.between(1, days), F.col("pm25_ugm3")))
+    before = mean(F.when(rel.between(-days, -1), F.col("pm25_ugm3")))
+    after = mean(F.when(rel.between(1, days), F.col("pm25_ugm3")))
     return before, after
 
 
@@ -199,11 +201,11 @@ def weather_summary(enriched: DataFrame) -> DataFrame:
     return enriched.filter(F.col("is_policy_season") == 1).groupBy("season", "active_stage").agg(
         F.count(F.lit(1)).alias("n_station_days"),
         F.count("wind_speed_ms").alias("n_wind_obs"),
-        rnd(F.avg("wind_speed_ms"), 2).alias("wind_mean_ms"),
+        rnd(mean("wind_speed_ms"), 2).alias("wind_mean_ms"),
         rnd(F.min("wind_speed_ms"), 2).alias("wind_min_ms"),
         rnd(F.max("wind_speed_ms"), 2).alias("wind_max_ms"),
-        rnd(F.avg("air_temp_c"), 1).alias("temp_mean_c"),
-        rnd(F.avg("rh_pct"), 1).alias("rh_mean_pct"),
+        rnd(mean("air_temp_c"), 1).alias("temp_mean_c"),
+        rnd(mean("rh_pct"), 1).alias("rh_mean_pct"),
     )
 
 
@@ -222,8 +224,8 @@ def rolling_pm25(fact: DataFrame) -> DataFrame:
         "station_id",
         "date",
         "pm25_ugm3",
-        rnd(F.avg(pm).over(w7), 1).alias("pm25_roll7"),
-        rnd(F.avg(pm).over(w30), 1).alias("pm25_roll30"),
+        rnd(mean_over(pm, w7), 1).alias("pm25_roll7"),
+        rnd(mean_over(pm, w30), 1).alias("pm25_roll30"),
         F.count(pm).over(w7).alias("n_obs_7"),
         F.count(pm).over(w30).alias("n_obs_30"),
     )
@@ -234,7 +236,7 @@ def seasonal_comparison(enriched: DataFrame) -> DataFrame:
     return (
         enriched.filter(F.col("season").isNotNull() & F.col("month").isin(10, 11, 12))
         .groupBy("station_id", "season")
-        .agg(F.count("pm25_ugm3").alias("n_obs"), rnd(F.avg("pm25_ugm3"), 1).alias("pm25_mean"))
+        .agg(F.count("pm25_ugm3").alias("n_obs"), rnd(mean("pm25_ugm3"), 1).alias("pm25_mean"))
     )
 
 
@@ -319,25 +321,32 @@ def city_stage_contrast(enriched: DataFrame, stations: DataFrame, guard: float =
     """
     cities = stations.select("station_id", "city")
     rows = enriched.filter(F.col("is_policy_season") == 1).join(cities, on="station_id", how="inner")
+    pm = F.col("pm25_ugm3")
     per_station = rows.groupBy("city", "active_stage", "station_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.count("pm25_ugm3").alias("n_pm"),
-        F.sum("pm25_ugm3").alias("s_pm"),
+        F.count(pm).alias("n_pm"),
+        F.sum(pm.try_cast(SUM_DECIMAL)).alias("s_dec"),
+        F.count(pm.try_cast(SUM_DECIMAL)).alias("n_dec"),
+        F.sum(pm).alias("s_pm"),
     )
     per = per_station.groupBy("city", "active_stage").agg(
         F.sum("n").alias("n_station_days"),
         F.count(F.lit(1)).alias("n_stations"),
         F.sum("n_pm").alias("n_pm"),
+        F.sum("n_dec").alias("n_dec"),
+        F.sum("s_dec").alias("s_dec"),
         F.sum("s_pm").alias("s_pm"),
     )
     completeness = F.try_divide(F.col("n_pm").cast("double"), F.col("n_station_days").cast("double"))
-    mean = F.try_divide(F.col("s_pm"), F.col("n_pm").cast("double"))
+    # Exact decimal sums unless a value does not fit the decimal.
+    total = F.when(F.col("n_dec") == F.col("n_pm"), F.col("s_dec").cast("double")).otherwise(F.col("s_pm"))
+    pm_mean = F.try_divide(total, F.col("n_pm").cast("double"))
     return per.select(
         "city",
         "active_stage",
         "n_station_days",
         "n_stations",
         completeness.alias("completeness"),
-        mean.alias("pm25_mean"),
-        F.when(completeness >= guard, mean).alias("pm25_mean_guarded"),
+        pm_mean.alias("pm25_mean"),
+        F.when(completeness >= guard, pm_mean).alias("pm25_mean_guarded"),
     )
