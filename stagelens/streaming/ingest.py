@@ -31,12 +31,13 @@ def start_feed_ingest(
 ):
     """Start a streaming query that merges feed files landing in ``feed_dir`` into ``store``.
 
-    Only files whose names match ``file_glob`` are read.  With ``available_now``
+    Only files whose names match ``file_glob`` are read, in any sub-folder.  With ``available_now``
     the query consumes what is there and stops; otherwise it keeps running and
     picks up new files as they land.
     """
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(feed_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    opts = {"pathGlobFilter": file_glob, "recursiveFileLookup": "true"}
+    schema = spark.read.options(**opts).parquet(feed_dir).schema
+    reader = spark.readStream.schema(schema).options(**opts)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(feed_dir)
