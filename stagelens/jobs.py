@@ -497,3 +497,22 @@ def feed_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     root = os.path.join(ensure_checkpoint_dir(spark), f"stream-{uuid.uuid4().hex}")
     store = ingest.ingest_feed(spark, base_dir, f"{tables.FEED_LINES}.parquet", i.stations_raw, root)
     return store.fact().select(*FACT_COLUMNS)
+
+
+# --- further views of the build -------------------------------------------------------
+
+
+def feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed lines the station-day build set aside, with the reason for each."""
+    return Inputs(spark, base_dir).station_daily.quarantine
+
+
+def unresolved_feed_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivered file names that resolve to no registry station, with the reason."""
+    i = Inputs(spark, base_dir)
+    return quality.unresolved_files(i.feed_files, i.stations_raw)
+
+
+def state_continuity_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first five in-season days whose stage changes without a stage order that day."""
+    return validation.continuity_breaks(Inputs(spark, base_dir).state, limit=5)
