@@ -18,11 +18,15 @@ from stagelens.sources import calendar, feed, registry, tables
 class Inputs:
     """Lazy access to the input tables and the tables derived from them."""
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, overrides: dict[str, DataFrame] | None = None):
+        """``overrides`` replaces input tables by name (e.g. a calendar kept elsewhere)."""
         self.spark = spark
         self.base_dir = base_dir
+        self.overrides = dict(overrides or {})
 
     def table(self, name: str) -> DataFrame:
+        if name in self.overrides:
+            return self.overrides[name]
         return tables.read_table(self.spark, self.base_dir, name)
 
     @cached_property

@@ -516,3 +516,11 @@ def unresolved_feed_files(spark: SparkSession, base_dir: str) -> DataFrame:
 def state_continuity_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first five in-season days whose stage changes without a stage order that day."""
     return validation.continuity_breaks(Inputs(spark, base_dir).state, limit=5)
+
+
+def event_panel_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Integrity checks of the dense event panel at +-7 days."""
+    i = Inputs(spark, base_dir)
+    return event_study.event_panel_checks(
+        i.event_panel(7), i.dated_events, i.fact.select("station_id").distinct(), 7
+    )

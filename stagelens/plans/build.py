@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from stagelens.inputs import Inputs
 from stagelens.plans import contract, quality, validation
-from stagelens.operators.panel import enriched_panel, merge_state
+from stagelens.operators.panel import enriched_panel, event_panel, merge_state
 from stagelens.operators.state import calendar_dim, season_state
 from stagelens.sources.calendar import verified_events
 
@@ -86,6 +86,43 @@ def check_contract(orders: DataFrame, run_dir: str) -> DataFrame:
     return findings
 
 
+def run_feed_inventory(inputs: Inputs, run_dir: str) -> dict:
+    """Write the file inventory; report unresolved names, signatures and missing station-years."""
+    inv_path = os.path.join(run_dir, "feed_inventory")
+    quality.feed_inventory(inputs.feed_lines, inputs.feed_files, inputs.stations_raw).write.mode(
+        "errorifexists"
+    ).parquet(inv_path)
+    inv = inputs.spark.read.parquet(inv_path)
+    unresolved = quality.unresolved_files(inputs.feed_files, inputs.stations_raw)
+    unresolved.write.mode("errorifexists").parquet(os.path.join(run_dir, "unresolved_files"))
+    missing = quality.missing_station_years(inputs.feed_files, inputs.stations_raw)
+    missing.write.mode("errorifexists").parquet(os.path.join(run_dir, "missing_station_years"))
+    return {
+        "files": inv.count(),
+        "unresolved": inputs.spark.read.parquet(os.path.join(run_dir, "unresolved_files")).count(),
+        "signatures": inv.select("schema_signature").distinct().count(),
+        "missing_station_years": inputs.spark.read.parquet(os.path.join(run_dir, "missing_station_years")).count(),
+    }
+
+
+def run_feed_audit(inputs: Inputs, run_dir: str) -> dict:
+    """Write the structural audit, the measure profile, the plausibility flags, the
+    worst-missingness boards and the verdict; return the verdict."""
+    spark = inputs.spark
+    args = (inputs.feed_lines, inputs.feed_files, inputs.stations_raw)
+    quality.structural_audit(*args).write.mode("errorifexists").parquet(os.path.join(run_dir, "structural_audit"))
+    profile_path = os.path.join(run_dir, "variable_profile")
+    quality.feed_quality_audit(*args).write.mode("errorifexists").parquet(profile_path)
+    quality.plausibility_flags(*args).write.mode("errorifexists").parquet(os.path.join(run_dir, "plausibility_flags"))
+    quality.worst_missingness(spark.read.parquet(profile_path)).write.mode("errorifexists").parquet(
+        os.path.join(run_dir, "worst_missingness")
+    )
+    verdict_path = os.path.join(run_dir, "quality_verdict")
+    quality.quality_gate(*args).write.mode("errorifexists").parquet(verdict_path)
+    v = spark.read.parquet(verdict_path).collect()[0]
+    return {"verdict": v["verdict"], "failing_files": len(v["failing_files"])}
+
+
 @dataclass
 class StepLog:
     """Outcome of each step of a gated build."""
@@ -99,23 +136,26 @@ class StepLog:
         return spark.createDataFrame(self.rows, "step_no int, step string, status string, detail string")
 
 
-def gated_build(inputs: Inputs, target: str) -> DataFrame:
+def gated_build(inputs: Inputs, target: str, event_half_width: int = 7) -> DataFrame:
     """Build from raw files to the analysis panel in order, stopping at the first failed gate.
 
     Steps: inventory and audit (reported, not gates), station-day build, contract
-    check, daily state, state checks, merge and panel checks.  Returns one row per
-    step reached with its status.
+    check, daily state, state checks, merge, panel checks and the event panel.
+    Returns one row per step reached with its status.
     """
     spark = inputs.spark
     run = new_run_dir(target, "build")
     log = StepLog()
     try:
-        inv = quality.feed_inventory(inputs.feed_lines, inputs.feed_files, inputs.stations_raw)
-        inv.write.mode("errorifexists").parquet(os.path.join(run, "feed_inventory"))
-        unresolved = quality.unresolved_files(inputs.feed_files, inputs.stations_raw).count()
-        log.add("inventory", "reported", f"{unresolved} file names do not resolve")
-        verdict = quality.quality_gate(inputs.feed_lines, inputs.feed_files, inputs.stations_raw).collect()[0]
-        log.add("audit", "reported", f"verdict {verdict['verdict']}, {len(verdict['failing_files'])} failing files")
+        inv = run_feed_inventory(inputs, run)
+        log.add(
+            "inventory",
+            "reported",
+            f"{inv['files']} files, {inv['unresolved']} names unresolved, {inv['signatures']} header signatures, "
+            f"{inv['missing_station_years']} station-years without a file",
+        )
+        audit = run_feed_audit(inputs, run)
+        log.add("audit", "reported", f"verdict {audit['verdict']}, {audit['failing_files']} failing files")
         counts = write_station_daily(inputs, run)
         log.add("station_daily", "passed", f"{counts['station_daily']} station-days, {counts['quarantine']} lines set aside")
         check_contract(inputs.stage_orders, run)
@@ -125,7 +165,11 @@ def gated_build(inputs: Inputs, target: str) -> DataFrame:
         state = spark.read.parquet(state_path)
         log.add("daily_state", "passed", f"{state.count()} days")
         checks = validation.daily_state_validation(state, inputs.events)
-        validation.require_passed(checks, "daily state")
+        try:
+            validation.require_passed(checks, "daily state")
+        except validation.CheckFailed as failed:
+            breaks = [r["date"].isoformat() for r in validation.continuity_breaks(state, limit=5).collect()]
+            raise validation.CheckFailed(f"{failed}; first continuity breaks {breaks}") from failed
         log.add("state_checks", "passed", "all state checks pass")
         fact = spark.read.parquet(os.path.join(run, "station_daily"))
         merged_path = os.path.join(run, "station_daily_state")
@@ -135,6 +179,11 @@ def gated_build(inputs: Inputs, target: str) -> DataFrame:
         panel_checks = validation.merged_panel_validation(merged, inputs.stations_raw, inputs.events)
         validation.require_passed(panel_checks, "merged panel")
         log.add("panel_checks", "passed", "all panel checks pass")
+        panel_path = os.path.join(run, "event_panel")
+        event_panel(fact, inputs.dated_events, inputs.stations_raw, state, event_half_width).write.mode(
+            "errorifexists"
+        ).parquet(panel_path)
+        log.add("event_panel", "passed", f"{spark.read.parquet(panel_path).count()} event-panel rows")
         _write_marker(spark, run, {"steps": log.rows})
     except (GateRefused, validation.CheckFailed) as gate:
         log.add("gate", "refused", str(gate))

@@ -195,3 +195,49 @@ def sensitivity_profiles(
 def period_box_input(panel: DataFrame) -> DataFrame:
     """Panel rows labelled with their period, for grouped box statistics."""
     return panel.withColumn("period", period_label(F.col("relative_day")))
+
+
+def event_panel_checks(panel: DataFrame, events: DataFrame, stations: DataFrame, half_width: int) -> DataFrame:
+    """Integrity checks of the dense event panel built at ``half_width``.
+
+    ``events`` are the events the panel was built for and ``stations`` the
+    stations; the expected size is events x stations x (2h + 1).
+    """
+    n_events = events.select(F.count(F.lit(1))).scalar()
+    n_stations = stations.select(F.count(F.lit(1))).scalar()
+    width = 2 * half_width + 1
+    per_event_day = panel.groupBy("row_no", "relative_day").agg(F.count_distinct("station_id").alias("n_st"))
+    short = per_event_day.select(F.count_if(F.col("n_st") < n_stations)).scalar()
+    complete = (
+        panel.groupBy("row_no")
+        .agg(F.count_distinct("relative_day").alias("n_off"))
+        .select(F.count_if(F.col("n_off") == width))
+        .scalar()
+    )
+    distinct_keys = panel.select("row_no", "station_id", "relative_day").distinct().select(F.count(F.lit(1))).scalar()
+    totals = panel.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.abs(F.col("relative_day")) > half_width).alias("out_of_range"),
+        F.count_if(F.col("pm25_ugm3").isNull()).alias("missing"),
+    )
+    checks = F.array(
+        *[
+            F.struct(F.lit(name).alias("check"), value.cast("long").alias("value"))
+            for name, value in (
+                ("expected_rows", n_events * n_stations * F.lit(width)),
+                ("observed_rows", F.col("rows")),
+                ("events_all_offsets", complete),
+                ("short_event_days", short),
+                ("duplicate_keys", F.col("rows") - distinct_keys),
+                ("offsets_out_of_range", F.col("out_of_range")),
+                ("missing_pm25", F.col("missing")),
+            )
+        ]
+    )
+    whole = totals.select(F.explode(checks).alias("c")).select(
+        "c.check", F.lit(None).cast("string").alias("event_id"), "c.value"
+    )
+    per_event = panel.groupBy("event_id").agg(F.count_if(F.col("pm25_ugm3").isNull()).alias("value")).select(
+        F.lit("missing_pm25").alias("check"), "event_id", "value"
+    )
+    return whole.unionByName(per_event)
