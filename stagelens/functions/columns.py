@@ -22,6 +22,10 @@ from pyspark.sql import functions as F
 SNAP_DECIMAL = "decimal(38,10)"
 SUM_DECIMAL = "decimal(30,10)"
 
+# Whitespace removed around text values (as Python's str.strip does for ASCII).
+WHITESPACE = " \t\n\r\x0b\x0c"
+# Characters a decimal number may contain.
+NUMBER_CHARS = "0123456789.+-eE"
 # A decimal number with optional sign and exponent: "12", "-3.5", ".5", "1e3".
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # A calendar day, optionally followed by a wall-clock time of day.
@@ -33,8 +37,11 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove leading and trailing whitespace of any kind (Spark's trim keeps tabs)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing whitespace of any kind (Spark's trim keeps tabs).
+
+    A character-set trim, not a regular expression, so it stays cheap per value.
+    """
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def blank_to_null(c: Column | str) -> Column:
@@ -44,15 +51,15 @@ def blank_to_null(c: Column | str) -> Column:
 
 
 def is_finite_number_text(c: Column | str) -> Column:
-    """True when the trimmed text reads as a finite decimal number."""
+    """True when the trimmed text reads as a finite decimal number.
+
+    Only digits, a point, signs and an exponent letter may appear, which rules
+    out what Java's parser would also take (``1d``, ``0x1p3``, ``Infinity``,
+    ``NaN``); the cast then decides the shape.  Same set as ``NUMBER_PATTERN``.
+    """
     t = strip_ws(c)
     v = t.try_cast("double")
-    return (
-        t.rlike(NUMBER_PATTERN)
-        & v.isNotNull()
-        & ~F.isnan(v)
-        & (F.abs(v) < F.lit(float("inf")))
-    )
+    return (F.translate(t, NUMBER_CHARS, "") == "") & v.isNotNull() & (F.abs(v) < F.lit(float("inf")))
 
 
 def parse_number(c: Column | str) -> Column:

@@ -86,9 +86,14 @@ class Inputs:
     def merged(self) -> DataFrame:
         return panel.merge_state(self.fact, self.state)
 
+    @cached_property
+    def season_stage_by_day(self) -> DataFrame:
+        """In-season stage for every day of the fixed season list (independent of the fact)."""
+        return state.season_state_by_list(self.events)
+
     @cached_property
     def enriched(self) -> DataFrame:
-        return panel.enriched_panel(self.fact, self.stations, self.calendar, self.season_state)
+        return panel.enriched_panel(self.fact, self.stations, self.season_stage_by_day)
 
     def event_windows(self, half_width: int = 30) -> DataFrame:
         return panel.event_windows(self.fact, self.dated_events, half_width)

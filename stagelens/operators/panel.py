@@ -53,29 +53,35 @@ def merge_state(fact: DataFrame, state: DataFrame) -> DataFrame:
     return fact.join(F.broadcast(s), on="date", how="left").select(*MERGED_COLUMNS)
 
 
-def enriched_panel(fact: DataFrame, stations: DataFrame, calendar: DataFrame, seasons: DataFrame) -> DataFrame:
+def enriched_panel(fact: DataFrame, stations: DataFrame, seasons: DataFrame, policy_seasons=None) -> DataFrame:
     """The reporting panel: fact rows of registry stations with calendar parts and the in-season stage.
 
+    Calendar parts are functions of the date, so they are computed on the row
+    instead of joining the calendar (which is itself derived from the fact).
+    ``seasons`` gives the in-season stage per date (one row per day, broadcast).
     ``stations`` is the typed registry (one row per station); it grows with the
     network, so the planner decides at run time whether to broadcast it.
     """
+    from stagelens.operators.state import POLICY_SEASONS, policy_season
+
+    season = policy_season("date", policy_seasons or POLICY_SEASONS)
     reg = stations.select("station_id", "geographic_role")
-    cal = calendar.select(
-        "date",
-        F.col("year").alias("_cal_year"),
-        "month",
-        "year_month",
-        "dow",
-        F.col("policy_season").alias("season"),
-        F.col("is_policy_season"),
-    )
     stage = seasons.select("date", "active_stage")
-    joined = (
-        fact.join(reg, on="station_id", how="inner")
-        .join(F.broadcast(cal), on="date", how="inner")
-        .join(F.broadcast(stage), on="date", how="left")
+    joined = fact.join(reg, on="station_id", how="inner").join(F.broadcast(stage), on="date", how="left")
+    return joined.select(
+        "station_id",
+        "station_name",
+        "geographic_role",
+        "date",
+        F.year("date").alias("year"),
+        F.month("date").alias("month"),
+        F.date_format("date", "yyyy-MM").alias("year_month"),
+        (F.dayofweek("date") - 1).alias("dow"),
+        season.alias("season"),
+        F.when(season.isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("is_policy_season"),
+        F.when(season.isNotNull(), F.col("active_stage")).alias("active_stage"),
+        *MEASURES,
     )
-    return joined.withColumn("year", F.col("_cal_year")).select(*ENRICHED_COLUMNS)
 
 
 def period_of(offset: Column, labels=("before", "event_day", "after")) -> Column:

@@ -142,3 +142,23 @@ def season_state(calendar: DataFrame, events: DataFrame) -> DataFrame:
         "season",
         F.coalesce(F.col("last_event.stage_to"), F.lit(0)).alias("active_stage"),
     )
+
+
+def season_state_by_list(events: DataFrame, seasons=POLICY_SEASONS) -> DataFrame:
+    """The in-season stage for every day of the fixed season list.
+
+    Same rule as :func:`season_state`, over all days of the listed seasons rather
+    than the fact's dates, so it needs nothing from the fact; a join on the date
+    then gives each fact row its stage.  The result is bounded by the season days.
+    """
+    spark = events.sparkSession
+    spans = None
+    for label, first, last in seasons:
+        part = date_spine(spark, first, last).withColumn("season", F.lit(label))
+        spans = part if spans is None else spans.unionByName(part)
+    carried = season_asof(spans, events)
+    return carried.select(
+        "date",
+        "season",
+        F.coalesce(F.col("last_event.stage_to"), F.lit(0)).alias("active_stage"),
+    )

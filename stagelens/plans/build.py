@@ -231,7 +231,7 @@ def warehouse_publish(inputs: Inputs, target: str) -> DataFrame:
     fact = spark.table("station_daily")
     calendar = calendar_dim(fact)
     season = season_state(calendar, spark.table("verified_events"))
-    enriched = enriched_panel(fact, spark.table("stations"), calendar, season)
+    enriched = enriched_panel(fact, spark.table("stations"), season)
     calendar.createOrReplaceTempView("calendar_dim")
     season.createOrReplaceTempView("season_state")
     enriched.createOrReplaceTempView("enriched_panel")
