@@ -21,7 +21,7 @@ from __future__ import annotations
 import json
 import os
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -61,22 +61,48 @@ def station_days(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     fact = flagged.filter(F.col("set_aside_reason").isNull()).select(*FACT_COLUMNS)
     quarantine = flagged.filter(F.col("set_aside_reason").isNotNull()).select(
-        "source_file", "line_no", "received_at", "station_id", "date", "reading_ts", "set_aside_reason"
+        "source_file", "line_no", "received_at", "station_id", "date", "reading_ts", "set_aside_reason", "year"
     )
     return fact, quarantine
 
 
+_MEASURE_FIELDS = ", ".join(f"{m} double" for m in MEASURES)
+# Stored schemas of the three tables.
+SCHEMAS = {
+    "lines": "source_file string, line_no int, received_at timestamp_ntz, station_id string, station_name string, "
+    f"year int, reading_ts string, date date, {_MEASURE_FIELDS}",
+    "fact": f"station_id string, station_name string, year int, date date, {_MEASURE_FIELDS}, source_file string",
+    "quarantine": "source_file string, line_no int, received_at timestamp_ntz, station_id string, date date, "
+    "reading_ts string, set_aside_reason string, year int",
+}
+
+
 @dataclass(frozen=True)
 class Snapshot:
-    """A committed state of the store."""
+    """A committed state of the store: where each partition of each table lives."""
 
     version: int
     high_water: str | None
     applied_batches: tuple[int, ...] = ()
+    parts: dict = field(default_factory=dict)
+
+
+TABLES = ("lines", "fact", "quarantine")
+NO_YEAR = "none"
+
+
+def _part(df: DataFrame) -> DataFrame:
+    """Tag rows with their storage partition: the file year, or ``none``."""
+    return df.withColumn("part", F.coalesce(F.col("year").cast("string"), F.lit(NO_YEAR)))
 
 
 class FeedStore:
-    """Snapshots of the line table, the fact and the quarantine under one folder."""
+    """Snapshots of the line table, the fact and the quarantine under one folder.
+
+    Each table is stored by file year.  A merge rewrites only the years it
+    touches; the commit of a snapshot records, for every table and year, the
+    snapshot folder that holds it, so untouched years are shared, not copied.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -108,7 +134,7 @@ class FeedStore:
         finally:
             stream.close()
         c = json.loads(text)
-        return Snapshot(c["version"], c.get("high_water"), tuple(c.get("applied_batches", ())))
+        return Snapshot(c["version"], c.get("high_water"), tuple(c.get("applied_batches", ())), c.get("parts", {}))
 
     def _write_commit(self, snap: Snapshot) -> None:
         """Publish a snapshot: its commit file appears whole, by renaming this run's own temporary file."""
@@ -121,6 +147,7 @@ class FeedStore:
                 "version": snap.version,
                 "high_water": snap.high_water,
                 "applied_batches": list(snap.applied_batches),
+                "parts": snap.parts,
             }
             out.write(bytearray(json.dumps(payload).encode("utf-8")))
         finally:
@@ -133,11 +160,20 @@ class FeedStore:
     def table_path(self, name: str, version: int) -> str:
         return os.path.join(self.root, f"v{version:06d}", name)
 
-    def read(self, name: str, snap: Snapshot | None = None) -> DataFrame:
+    def _paths(self, name: str, snap: Snapshot, parts=None) -> list[str]:
+        held = snap.parts.get(name, {})
+        keys = sorted(held) if parts is None else sorted(k for k in held if k in parts)
+        return [os.path.join(self.table_path(name, held[k]), f"part={k}") for k in keys]
+
+    def read(self, name: str, snap: Snapshot | None = None, parts=None) -> DataFrame:
+        """A table of a snapshot (all partitions, or only ``parts``)."""
         snap = snap or self.snapshot()
         if snap is None:
             raise FileNotFoundError(f"no committed snapshot under {self.root}")
-        return self.spark.read.parquet(self.table_path(name, snap.version))
+        paths = self._paths(name, snap, parts)
+        if not paths:
+            return self.spark.createDataFrame([], SCHEMAS[name])
+        return self.spark.read.parquet(*paths)
 
     def fact(self) -> DataFrame:
         return self.read("fact")
@@ -145,67 +181,136 @@ class FeedStore:
     def quarantine(self) -> DataFrame:
         return self.read("quarantine")
 
-    def _write_version(
-        self, version: int, lines: DataFrame, fact: DataFrame, quarantine: DataFrame, high_water, batches
-    ) -> Snapshot:
-        lines.write.mode("errorifexists").parquet(self.table_path("lines", version))
-        fact.write.mode("errorifexists").partitionBy("year").parquet(self.table_path("fact", version))
-        quarantine.write.mode("errorifexists").parquet(self.table_path("quarantine", version))
-        snap = Snapshot(version, None if high_water is None else str(high_water), tuple(batches))
+    def _write_version(self, version: int, tables: dict, high_water, batches, previous: Snapshot | None) -> Snapshot:
+        """Write the given partitions of each table into a new snapshot folder and commit."""
+        parts = {t: dict(previous.parts.get(t, {})) if previous else {} for t in TABLES}
+        for name, (df, touched) in tables.items():
+            written = _part(df).filter(F.col("part").isin(*touched)) if touched is not None else _part(df)
+            written.write.mode("errorifexists").partitionBy("part").parquet(self.table_path(name, version))
+            keys = touched if touched is not None else [
+                r["part"] for r in _part(df).select("part").distinct().collect()
+            ]
+            for k in keys:
+                parts[name][k] = version
+            present = self._written_parts(name, version)
+            for k in keys:
+                if k not in present:
+                    parts[name].pop(k, None)
+        snap = Snapshot(version, None if high_water is None else str(high_water), tuple(batches), parts)
         self._write_commit(snap)
         return snap
 
+    def _written_parts(self, name: str, version: int) -> set[str]:
+        fs, jvm = self._fs()
+        d = jvm.org.apache.hadoop.fs.Path(self.table_path(name, version))
+        if not fs.exists(d):
+            return set()
+        return {
+            st.getPath().getName().split("=", 1)[1]
+            for st in fs.listStatus(d)
+            if st.isDirectory() and st.getPath().getName().startswith("part=")
+        }
+
     # -- operations ---------------------------------------------------------
     def initialize(self, lines: DataFrame, stations: DataFrame) -> Snapshot:
         """Full build of the store from the given feed lines."""
         typed = typed_lines(lines, stations)
         fact, quarantine = station_days(typed)
         high = lines.select(F.max("received_at")).collect()[0][0]
-        return self._write_version(1, typed, fact, quarantine, high, ())
+        tables = {"lines": (typed, None), "fact": (fact, None), "quarantine": (quarantine, None)}
+        return self._write_version(1, tables, high, (), None)
 
     def merge(self, new_lines: DataFrame, stations: DataFrame, batch_id: int | None = None) -> Snapshot:
-        """Apply newly received feed lines; replaying the same lines changes nothing."""
+        """Apply newly received feed lines; replaying the same lines changes nothing.
+
+        Stored versions of the incoming lines are looked up only in the incoming
+        file years; touched station-days are recomputed from the lines of those
+        days (a date-range filter reaches the Parquet scan); and only the years
+        that change are written.
+        """
         snap = self.snapshot()
         if snap is None:
             first = self.initialize(new_lines, stations)
             if batch_id is not None:
-                first = Snapshot(first.version, first.high_water, (batch_id,))
+                first = Snapshot(first.version, first.high_water, (batch_id,), first.parts)
                 self._write_commit(first)
             return first
         if batch_id is not None and batch_id in snap.applied_batches:
             return snap
-        stored = self.read("lines", snap)
-        incoming = typed_lines(new_lines, stations)
-        # Only versions strictly newer than the stored version of the same line count.
-        stored_keys = stored.select(*LINE_KEY, F.col("received_at").alias("_stored_at"))
-        newer = incoming.join(stored_keys, on=list(LINE_KEY), how="left").filter(
-            F.col("_stored_at").isNull() | (F.col("received_at") > F.col("_stored_at"))
-        ).drop("_stored_at")
-        replaced = stored.join(newer.select(*LINE_KEY), on=list(LINE_KEY), how="left_semi")
+        incoming = _part(typed_lines(new_lines, stations))
+        line_parts = _distinct(incoming, "part")
+        stored_here = self.read("lines", snap, line_parts)
+        stored_keys = stored_here.select(*LINE_KEY, F.col("received_at").alias("_stored_at"))
+        newer = (
+            incoming.join(stored_keys, on=list(LINE_KEY), how="left")
+            .filter(F.col("_stored_at").isNull() | (F.col("received_at") > F.col("_stored_at")))
+            .drop("_stored_at", "part")
+        )
+        newer_keys = newer.select(*LINE_KEY)
+        replaced = stored_here.join(newer_keys, on=list(LINE_KEY), how="left_semi")
         touched_days = (
-            newer.select(*DAY_KEY).unionByName(replaced.select(*DAY_KEY)).filter(
-                F.col("station_id").isNotNull() & F.col("date").isNotNull()
-            ).distinct()
+            newer.select(*DAY_KEY)
+            .unionByName(replaced.select(*DAY_KEY))
+            .filter(F.col("station_id").isNotNull() & F.col("date").isNotNull())
+            .distinct()
+        )
+        lo, hi = touched_days.agg(F.min("date"), F.max("date")).collect()[0]
+        in_range = (F.col("date") >= F.lit(lo)) & (F.col("date") <= F.lit(hi)) if lo is not None else F.lit(False)
+        all_lines = self.read("lines", snap)
+        affected_lines = (
+            all_lines.filter(in_range)
+            .join(F.broadcast(touched_days), on=list(DAY_KEY), how="left_semi")
+            .join(newer_keys, on=list(LINE_KEY), how="left_anti")
+            .unionByName(newer.join(F.broadcast(touched_days), on=list(DAY_KEY), how="left_semi"))
         )
-        lines_next = stored.join(newer.select(*LINE_KEY), on=list(LINE_KEY), how="left_anti").unionByName(newer)
-        affected_lines = lines_next.join(touched_days, on=list(DAY_KEY), how="left_semi")
         re_fact, re_repeated = station_days(affected_lines)
-        old_fact = self.read("fact", snap).select(*FACT_COLUMNS)
-        fact_next = old_fact.join(touched_days, on=list(DAY_KEY), how="left_anti").unionByName(re_fact)
+        old_fact_days = self.read("fact", snap).filter(in_range).join(
+            F.broadcast(touched_days), on=list(DAY_KEY), how="left_semi"
+        )
+        fact_parts = sorted(
+            set(_distinct(_part(re_fact), "part")) | set(_distinct(_part(old_fact_days), "part"))
+        )
+        fact_next = (
+            self.read("fact", snap, fact_parts)
+            .join(touched_days, on=list(DAY_KEY), how="left_anti")
+            .unionByName(re_fact)
+        )
         # Quarantine: line-level reasons follow each line's version in force;
         # repeated-day entries are recomputed for the touched days.
-        old_q = self.read("quarantine", snap).join(newer.select(*LINE_KEY), on=list(LINE_KEY), how="left_anti")
-        kept_q = old_q.filter(F.col("set_aside_reason") != "repeated_station_day").unionByName(
-            old_q.filter(F.col("set_aside_reason") == "repeated_station_day").join(
+        _, new_line_level = station_days(newer.filter(F.col("station_id").isNull() | F.col("date").isNull()))
+        old_q = self.read("quarantine", snap)
+        old_repeat_days = old_q.filter(F.col("set_aside_reason") == "repeated_station_day").join(
+            F.broadcast(touched_days), on=list(DAY_KEY), how="left_semi"
+        )
+        q_parts = sorted(
+            set(line_parts)
+            | set(_distinct(_part(re_repeated), "part"))
+            | set(_distinct(_part(old_repeat_days), "part"))
+        )
+        q_here = self.read("quarantine", snap, q_parts).join(newer_keys, on=list(LINE_KEY), how="left_anti")
+        kept_q = q_here.filter(F.col("set_aside_reason") != "repeated_station_day").unionByName(
+            q_here.filter(F.col("set_aside_reason") == "repeated_station_day").join(
                 touched_days, on=list(DAY_KEY), how="left_anti"
             )
         )
-        _, new_line_level = station_days(newer.filter(F.col("station_id").isNull() | F.col("date").isNull()))
         q_next = kept_q.unionByName(re_repeated).unionByName(new_line_level)
+        lines_next = stored_here.join(newer_keys, on=list(LINE_KEY), how="left_anti").unionByName(newer)
         high_new = new_lines.select(F.max("received_at")).collect()[0][0]
-        high = max([h for h in (snap.high_water, None if high_new is None else str(high_new)) if h is not None], default=None)
+        high = max(
+            [h for h in (snap.high_water, None if high_new is None else str(high_new)) if h is not None], default=None
+        )
         batches = snap.applied_batches + ((batch_id,) if batch_id is not None else ())
-        return self._write_version(snap.version + 1, lines_next, fact_next, q_next, high, batches)
+        tables = {
+            "lines": (lines_next, line_parts),
+            "fact": (fact_next, fact_parts),
+            "quarantine": (q_next, q_parts),
+        }
+        return self._write_version(snap.version + 1, tables, high, batches, snap)
+
+
+def _distinct(df: DataFrame, col: str) -> list:
+    """Distinct values of a column with few values (here: storage partitions, one per year)."""
+    return [r[0] for r in df.select(col).distinct().collect()]
 
 
 def new_store(spark: SparkSession, parent: str, name: str = "feed-store") -> FeedStore:
