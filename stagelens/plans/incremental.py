@@ -157,8 +157,8 @@ class FeedStore:
         if not fs.rename(tmp, target):
             raise RuntimeError(f"could not commit snapshot {snap.version} under {self.root}")
 
-    def table_path(self, name: str, version: int) -> str:
-        return os.path.join(self.root, f"v{version:06d}", name)
+    def table_path(self, name: str, folder: str) -> str:
+        return os.path.join(self.root, folder, name)
 
     def _paths(self, name: str, snap: Snapshot, parts=None) -> list[str]:
         held = snap.parts.get(name, {})
@@ -182,17 +182,22 @@ class FeedStore:
         return self.read("quarantine")
 
     def _write_version(self, version: int, tables: dict, high_water, batches, previous: Snapshot | None) -> Snapshot:
-        """Write the given partitions of each table into a new snapshot folder and commit."""
+        """Write the given partitions of each table into a new snapshot folder and commit.
+
+        Every attempt writes into its own folder, so an attempt that failed half way
+        (and was never committed) does not block the next one.
+        """
+        folder = f"v{version:06d}-{uuid.uuid4().hex[:12]}"
         parts = {t: dict(previous.parts.get(t, {})) if previous else {} for t in TABLES}
         for name, (df, touched) in tables.items():
             written = _part(df).filter(F.col("part").isin(*touched)) if touched is not None else _part(df)
-            written.write.mode("errorifexists").partitionBy("part").parquet(self.table_path(name, version))
+            written.write.mode("errorifexists").partitionBy("part").parquet(self.table_path(name, folder))
             keys = touched if touched is not None else [
                 r["part"] for r in _part(df).select("part").distinct().collect()
             ]
             for k in keys:
-                parts[name][k] = version
-            present = self._written_parts(name, version)
+                parts[name][k] = folder
+            present = self._written_parts(name, folder)
             for k in keys:
                 if k not in present:
                     parts[name].pop(k, None)
@@ -200,9 +205,9 @@ class FeedStore:
         self._write_commit(snap)
         return snap
 
-    def _written_parts(self, name: str, version: int) -> set[str]:
+    def _written_parts(self, name: str, folder: str) -> set[str]:
         fs, jvm = self._fs()
-        d = jvm.org.apache.hadoop.fs.Path(self.table_path(name, version))
+        d = jvm.org.apache.hadoop.fs.Path(self.table_path(name, folder))
         if not fs.exists(d):
             return set()
         return {
