@@ -125,12 +125,14 @@ def mean(c: Column | str) -> Column:
 
 
 def mean_over(c: Column | str, window) -> Column:
-    """Windowed form of :func:`mean`."""
-    x = _col(c).cast("double")
-    dec = x.try_cast(SUM_DECIMAL)
-    return F.when(
-        F.count(dec).over(window) == F.count(x).over(window), F.avg(dec).over(window).cast("double")
-    ).otherwise(F.avg(x).over(window))
+    """Windowed mean of the non-NULL values.
+
+    A sliding frame re-aggregates its rows for every output row, so the sum is
+    kept in doubles (cheap); the frame's order is fixed by the window's ordering,
+    and rounding takes the result to ten decimals first, which absorbs the
+    binary noise of a short sum.
+    """
+    return F.avg(_col(c).cast("double")).over(window)
 
 
 def safe_pct(numerator: Column, denominator: Column) -> Column:
