@@ -23,7 +23,7 @@ def test_event_panel_is_dense_and_matches_a_left_join(inputs):
     assert not panel.duplicated(["row_no", "station_id", "relative_day"]).any()
     grid = events[["row_no", "effective_date"]].merge(pd.DataFrame({"relative_day": range(-7, 8)}), how="cross")
     grid = grid.merge(pd.DataFrame({"station_id": stations}), how="cross")
-    grid["calendar_date"] = grid["effective_date"] + pd.to_timedelta(grid["relative_day"], unit="D")
+    grid["calendar_date"] = (pd.to_datetime(grid["effective_date"]) + pd.to_timedelta(grid["relative_day"], unit="D")).dt.date
     want = grid.merge(
         fact[["station_id", "date", "pm25_ugm3"]].rename(columns={"date": "calendar_date"}),
         on=["station_id", "calendar_date"],
