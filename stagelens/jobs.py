@@ -384,7 +384,7 @@ def guarded_average(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def date_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
-    return measures.date_coverage(_sliced(spark, base_dir))
+    return measures.date_coverage(Inputs(spark, base_dir).merged)
 
 
 def daily_trend(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -514,8 +514,8 @@ def unresolved_feed_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def state_continuity_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The first five in-season days whose stage changes without a stage order that day."""
-    return validation.continuity_breaks(Inputs(spark, base_dir).state, limit=5)
+    """Every in-season day whose stage changes without a stage order that day."""
+    return validation.continuity_breaks(Inputs(spark, base_dir).state)
 
 
 def event_panel_checks(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stagelens.functions import parse_day, parse_number
-from stagelens.sources.feed import FACT_COLUMNS, MEASURES, latest_lines, resolve_lines
+from stagelens.sources.feed import FACT_COLUMNS, MEASURES, incomplete_key_spread, latest_lines, resolve_lines
 
 COMMIT_DIR = "_commits"
 LINE_KEY = ("source_file", "line_no")
@@ -52,7 +52,7 @@ def typed_lines(lines: DataFrame, stations: DataFrame) -> DataFrame:
 
 def station_days(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Fact rows and set-aside lines from typed line versions (the repeated-day rule)."""
-    w = Window.partitionBy(*DAY_KEY)
+    w = Window.partitionBy(*DAY_KEY, incomplete_key_spread())
     flagged = lines.withColumn(
         "set_aside_reason",
         F.when(F.col("station_id").isNull(), F.lit("unresolved_file"))
@@ -83,7 +83,6 @@ class Snapshot:
 
     version: int
     high_water: str | None
-    applied_batches: tuple[int, ...] = ()
     parts: dict = field(default_factory=dict)
 
 
@@ -134,7 +133,7 @@ class FeedStore:
         finally:
             stream.close()
         c = json.loads(text)
-        return Snapshot(c["version"], c.get("high_water"), tuple(c.get("applied_batches", ())), c.get("parts", {}))
+        return Snapshot(c["version"], c.get("high_water"), c.get("parts", {}))
 
     def _write_commit(self, snap: Snapshot) -> None:
         """Publish a snapshot: its commit file appears whole, by renaming this run's own temporary file."""
@@ -146,14 +145,13 @@ class FeedStore:
             payload = {
                 "version": snap.version,
                 "high_water": snap.high_water,
-                "applied_batches": list(snap.applied_batches),
                 "parts": snap.parts,
             }
             out.write(bytearray(json.dumps(payload).encode("utf-8")))
         finally:
             out.close()
         fs.mkdirs(path(self._commit_dir()))
-        target = path(self._commit_dir(), f"v{snap.version:06d}-{len(snap.applied_batches):09d}.json")
+        target = path(self._commit_dir(), f"v{snap.version:06d}.json")
         if not fs.rename(tmp, target):
             raise RuntimeError(f"could not commit snapshot {snap.version} under {self.root}")
 
@@ -181,7 +179,7 @@ class FeedStore:
     def quarantine(self) -> DataFrame:
         return self.read("quarantine")
 
-    def _write_version(self, version: int, tables: dict, high_water, batches, previous: Snapshot | None) -> Snapshot:
+    def _write_version(self, version: int, tables: dict, high_water, previous: Snapshot | None) -> Snapshot:
         """Write the given partitions of each table into a new snapshot folder and commit.
 
         Every attempt writes into its own folder, so an attempt that failed half way
@@ -201,7 +199,7 @@ class FeedStore:
             for k in keys:
                 if k not in present:
                     parts[name].pop(k, None)
-        snap = Snapshot(version, None if high_water is None else str(high_water), tuple(batches), parts)
+        snap = Snapshot(version, None if high_water is None else str(high_water), parts)
         self._write_commit(snap)
         return snap
 
@@ -223,9 +221,9 @@ class FeedStore:
         fact, quarantine = station_days(typed)
         high = lines.select(F.max("received_at")).collect()[0][0]
         tables = {"lines": (typed, None), "fact": (fact, None), "quarantine": (quarantine, None)}
-        return self._write_version(1, tables, high, (), None)
+        return self._write_version(1, tables, high, None)
 
-    def merge(self, new_lines: DataFrame, stations: DataFrame, batch_id: int | None = None) -> Snapshot:
+    def merge(self, new_lines: DataFrame, stations: DataFrame) -> Snapshot:
         """Apply newly received feed lines; replaying the same lines changes nothing.
 
         Stored versions of the incoming lines are looked up only in the incoming
@@ -235,13 +233,7 @@ class FeedStore:
         """
         snap = self.snapshot()
         if snap is None:
-            first = self.initialize(new_lines, stations)
-            if batch_id is not None:
-                first = Snapshot(first.version, first.high_water, (batch_id,), first.parts)
-                self._write_commit(first)
-            return first
-        if batch_id is not None and batch_id in snap.applied_batches:
-            return snap
+            return self.initialize(new_lines, stations)
         incoming = _part(typed_lines(new_lines, stations))
         line_parts = _distinct(incoming, "part")
         stored_here = self.read("lines", snap, line_parts)
@@ -264,13 +256,13 @@ class FeedStore:
         all_lines = self.read("lines", snap)
         affected_lines = (
             all_lines.filter(in_range)
-            .join(F.broadcast(touched_days), on=list(DAY_KEY), how="left_semi")
+            .join(touched_days, on=list(DAY_KEY), how="left_semi")
             .join(newer_keys, on=list(LINE_KEY), how="left_anti")
-            .unionByName(newer.join(F.broadcast(touched_days), on=list(DAY_KEY), how="left_semi"))
+            .unionByName(newer.join(touched_days, on=list(DAY_KEY), how="left_semi"))
         )
         re_fact, re_repeated = station_days(affected_lines)
         old_fact_days = self.read("fact", snap).filter(in_range).join(
-            F.broadcast(touched_days), on=list(DAY_KEY), how="left_semi"
+            touched_days, on=list(DAY_KEY), how="left_semi"
         )
         fact_parts = sorted(
             set(_distinct(_part(re_fact), "part")) | set(_distinct(_part(old_fact_days), "part"))
@@ -285,7 +277,7 @@ class FeedStore:
         _, new_line_level = station_days(newer.filter(F.col("station_id").isNull() | F.col("date").isNull()))
         old_q = self.read("quarantine", snap)
         old_repeat_days = old_q.filter(F.col("set_aside_reason") == "repeated_station_day").join(
-            F.broadcast(touched_days), on=list(DAY_KEY), how="left_semi"
+            touched_days, on=list(DAY_KEY), how="left_semi"
         )
         q_parts = sorted(
             set(line_parts)
@@ -304,13 +296,12 @@ class FeedStore:
         high = max(
             [h for h in (snap.high_water, None if high_new is None else str(high_new)) if h is not None], default=None
         )
-        batches = snap.applied_batches + ((batch_id,) if batch_id is not None else ())
         tables = {
             "lines": (lines_next, line_parts),
             "fact": (fact_next, fact_parts),
             "quarantine": (q_next, q_parts),
         }
-        return self._write_version(snap.version + 1, tables, high, batches, snap)
+        return self._write_version(snap.version + 1, tables, high, snap)
 
 
 def _distinct(df: DataFrame, col: str) -> list:

@@ -103,9 +103,12 @@ def guarded_average(sliced: DataFrame, group_by: Sequence[str] = ()) -> DataFram
     )
 
 
-def date_coverage(sliced: DataFrame) -> DataFrame:
-    """First and last month of the selection as ``Jan 2022 – Dec 2023``."""
-    span = sliced.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
+def date_coverage(panel: DataFrame, seasons=ALL) -> DataFrame:
+    """First and last month of the panel in the selected seasons, as ``Jan 2022 – Dec 2023``.
+
+    Selected years and stations do not narrow it, so it takes the whole panel.
+    """
+    span = slice_panel(panel, seasons=seasons).agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
     first = F.date_format("lo", "MMM yyyy")
     last = F.date_format("hi", "MMM yyyy")
     return span.select(

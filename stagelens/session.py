@@ -29,16 +29,20 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder.
+    """The session's checkpoint folder, which all executors share.
 
-    On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as is.
-    Only when it is unset (a local session) is a fresh local folder assigned.
+    ``spark.checkpoint.dir`` names it; a folder set on the context also counts.  Only a
+    local session without either gets a fresh local folder; on a cluster that is an
+    error, because executors would not see each other's files.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
-    if not current:
-        current = tempfile.mkdtemp(prefix="stagelens-checkpoint-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    spark.sparkContext.setCheckpointDir(current)
-    return current
+    context = spark.sparkContext
+    current = context.getCheckpointDir()
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if current:
+        return named or current
+    if not named:
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        named = tempfile.mkdtemp(prefix="stagelens-checkpoint-")
+    context.setCheckpointDir(named)
+    return context.getCheckpointDir()

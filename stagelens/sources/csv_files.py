@@ -47,14 +47,17 @@ STANDARD_HEADERS = (
     ("VWS (m/s)", "vws_ms"),
 )
 
-MAX_FIELDS = 64  # fields parsed per line; a file with more columns keeps the first 64
+_FIELD = r'("(?:[^"]|"")*"|[^,]*)(?:,|$)'
 
 
 def _line_fields(line: Column) -> Column:
-    """The CSV fields of one line as an array of text (quotes honoured)."""
-    schema = ", ".join(f"f{k} string" for k in range(MAX_FIELDS))
-    parsed = F.from_csv(line, schema, {"mode": "PERMISSIVE", "escape": '"'})
-    return F.array(*[parsed[f"f{k}"] for k in range(MAX_FIELDS)])
+    """The CSV fields of one line as an array of text (quotes honoured), NULL where a field is empty."""
+
+    def plain(field: Column) -> Column:
+        unquoted = F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')
+        return F.when(field.startswith('"'), unquoted).when(field != "", field)
+
+    return F.transform(F.regexp_extract_all(line, F.lit(_FIELD), F.lit(1)), plain)
 
 
 def _whole_files(spark: SparkSession, path: str, glob: str) -> DataFrame:
@@ -101,33 +104,25 @@ def read_feed_lines(spark: SparkSession, path: str, glob: str = "*.[cC][sS][vV]"
     name however the file orders or spells it (letter case aside).  A column
     absent from a file's header is NULL for that file.
     """
+    text_lines = _split_lines(F.col("value"))
     files = _whole_files(spark, path, glob)
     lines = files.select(
         F.col("file_name").alias("source_file"),
         _landing_folder(F.col("file_path")).alias("city"),
         F.col("modified_at").cast("timestamp_ntz").alias("received_at"),
-        F.posexplode(_split_lines(F.col("value"))).alias("pos", "line"),
+        F.transform(F.split(F.get(text_lines, F.lit(0)), ",", -1), lambda h: F.lower(F.trim(h))).alias("names"),
+        F.posexplode(text_lines).alias("pos", "line"),
     )
-    headers = lines.filter(F.col("pos") == 0).select(
-        "source_file", F.transform(F.split(F.col("line"), ",", -1), lambda h: F.lower(F.trim(h))).alias("names")
-    )
-    data = lines.filter(F.col("pos") > 0).join(headers, on="source_file", how="inner")
-    keyed = data.select(
+    data = lines.filter(F.col("pos") > 0).withColumn("fields", _line_fields(F.col("line")))
+    return data.select(
         "source_file",
         "city",
         F.col("pos").cast("int").alias("line_no"),
         "received_at",
-        F.map_from_arrays(
-            F.slice(F.col("names"), 1, MAX_FIELDS),
-            F.slice(_line_fields(F.col("line")), 1, F.least(F.size("names"), F.lit(MAX_FIELDS))),
-        ).alias("fields"),
-    )
-    return keyed.select(
-        "source_file",
-        "city",
-        "line_no",
-        "received_at",
-        *[F.col("fields").getItem(h.lower()).alias(name) for h, name in STANDARD_HEADERS],
+        *[
+            F.get("fields", (F.array_position("names", h.lower()) - 1).cast("int")).alias(name)
+            for h, name in STANDARD_HEADERS
+        ],
     )
 
 

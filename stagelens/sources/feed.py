@@ -151,6 +151,15 @@ class StationDaily:
     quarantine: DataFrame
 
 
+def incomplete_key_spread() -> Column:
+    """A key part that keeps lines without a station or day apart, so they never meet in one task.
+
+    They are set aside whatever the number of their repeats.
+    """
+    incomplete = F.col("station_id").isNull() | F.col("date").isNull()
+    return F.when(incomplete, F.xxhash64("source_file", "line_no"))
+
+
 def build_station_daily(feed: DataFrame, stations: DataFrame) -> StationDaily:
     """Build the station-day fact from raw feed lines.
 
@@ -176,7 +185,7 @@ def build_station_daily(feed: DataFrame, stations: DataFrame) -> StationDaily:
         parse_day("reading_ts").alias("date"),
         *[parse_number(m).alias(m) for m in MEASURES],
     )
-    w = Window.partitionBy("station_id", "date")
+    w = Window.partitionBy("station_id", "date", incomplete_key_spread())
     flagged = typed.withColumn(
         "set_aside_reason",
         F.when(F.col("station_id").isNull(), F.lit("unresolved_file"))

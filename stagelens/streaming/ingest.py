@@ -43,7 +43,7 @@ def start_feed_ingest(
     stream = reader.parquet(feed_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        store.merge(batch, stations, batch_id=int(batch_id))
+        store.merge(batch, stations)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

@@ -69,3 +69,13 @@ def test_calendar_with_a_wrong_header_is_reported(spark, scratch):
     write(path, "event_id,effective_date\nE1,2022-10-05\n")
     got = [(r["severity"], r["code"]) for r in contract.event_contract_check(read_stage_calendar(spark, path)).collect()]
     assert got == [("ERROR", "columns_mismatch")]
+
+
+def test_wide_files_and_equal_names_in_two_folders(spark, scratch):
+    """A column far to the right is read, and each file keeps its own header."""
+    headers = [f"Extra {n}" for n in range(70)] + ["Timestamp", "AT (°C)"]
+    name = "raw_data_data_gamma_3,_town_-_ag_1D.csv"
+    write(os.path.join(scratch, "east", name), ",".join(headers) + "\n" + "," * 70 + '2023-05-01,"21"\n')
+    write(os.path.join(scratch, "west", name), "AT (°C),Timestamp\n7,2023-05-02\n")
+    rows = sorted((r["city"], r["reading_ts"], r["air_temp_c"], r["pm25_ugm3"]) for r in read_feed_lines(spark, scratch).collect())
+    assert rows == [("east", "2023-05-01", "21", None), ("west", "2023-05-02", "7", None)]
