@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import json
 import re
 import zlib
@@ -85,9 +86,15 @@ class ChunkedTokenizer:
             yield line_end.join(lines)
 
 
+@functools.cache
+def shared_tokenizer(tokenizer_json: str) -> ChunkedTokenizer:
+    """The tokenizer of this process; its known words serve all tasks that run here."""
+    return ChunkedTokenizer(tokenizer_json)
+
+
 def _cutter(tokenizer_json: str, capacity: int, end_token: int) -> Callable[[Iterator[pd.Series]], Iterator[pd.Series]]:
     def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = ChunkedTokenizer(tokenizer_json)
+        tokenizer = shared_tokenizer(tokenizer_json)
         for texts in batches:
             rows = []
             for ids in tokenizer.encode(texts.tolist()):
