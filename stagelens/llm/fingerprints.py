@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import zstandard
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import BinaryType, DoubleType, StringType
 
 from stagelens.llm.shingles import mix, shingle_sets
 
@@ -69,6 +70,25 @@ def likeness(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series(result, index=left.index)
 
 
+def pack_text(texts: pd.Series) -> pd.Series:
+    """Compressed texts, about half the size in a shuffle; a missing text is empty."""
+    packer = zstandard.ZstdCompressor(level=3)
+    packed = [packer.compress(t.encode("utf-8", "surrogatepass") if isinstance(t, str) else b"") for t in texts]
+    return pd.Series(packed, index=texts.index, dtype=object)
+
+
+def edit_packed(texts: pd.Series, following: pd.Series) -> pd.Series:
+    """Each packed text with its last quarter replaced by as many first characters of the following one."""
+    unpacker, result = zstandard.ZstdDecompressor(), []
+    for pair in zip(texts, following):
+        text, after = (unpacker.decompress(p).decode("utf-8", "surrogatepass") if p else "" for p in pair)
+        cut = len(text) // 4
+        result.append(text[: len(text) - cut] + after[:cut])
+    return pd.Series(result, index=texts.index, dtype=object)
+
+
+pack_column = F.pandas_udf(pack_text, BinaryType())
+edited_column = F.pandas_udf(edit_packed, StringType())
 fingerprint_column = F.pandas_udf(fingerprint, StringType())
 likeness_column = F.pandas_udf(likeness, DoubleType())
 
@@ -79,7 +99,7 @@ def with_next_document(docs: DataFrame, columns: list[str], parts: int | None =
     The last row is followed by the first.  Rows are dealt into ranges of ``doc_id`` of
     about equal size, and the first row of each range is also lent to the range before
     it, so no task sees more than one range.  Missing ids come first; rows of one id
-    follow each other by text.
+    follow each other by the first of ``columns``.
     """
     place = F.coalesce("doc_id", F.lit(-(2**63)))
     parts = parts or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -99,12 +119,6 @@ def with_next_document(docs: DataFrame, columns: list[str], parts: int | None =
 
     names = [c for c in docs.columns if c not in {f"next_{c}" for c in columns}]
     dealt = docs.select(F.struct(*names).alias("_row"), F.posexplode(F.pandas_udf(parts_of, "array<int>")(place)).alias("_lent", "_part"))
-    order = Window.partitionBy("_part").orderBy("_lent", "_row.doc_id", "_row.text")
+    order = Window.partitionBy("_part").orderBy("_lent", "_row.doc_id", F.col("_row")[columns[0]])
     following = [F.lead(F.col("_row")[c]).over(order).alias(f"next_{c}") for c in columns]
     return dealt.select("_lent", "_row", *following).filter("_lent = 0").select(*[F.col("_row")[c].alias(c) for c in names], *[f"next_{c}" for c in columns])
-
-
-def edited_text(text: Column, following: Column) -> Column:
-    """``text`` with its last quarter replaced by as many first characters of the ``following`` text."""
-    text, cut = F.coalesce(text, F.lit("")), F.floor(F.length(F.coalesce(text, F.lit(""))) / 4).cast("int")
-    return F.concat(F.substring(text, F.lit(1), F.length(text) - cut), F.substring(F.coalesce(following, F.lit("")), F.lit(1), cut))

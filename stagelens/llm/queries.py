@@ -60,13 +60,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of each document and of an edited version, and their likeness to it and the next document."""
     docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = docs.withColumn("fingerprint", fingerprints.fingerprint_column("text"))
-    pairs = fingerprints.with_next_document(docs, ["text", "fingerprint"])
-    pairs = pairs.withColumn("edited", fingerprints.edited_text(F.col("text"), F.col("next_text")))
+    docs = docs.select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        fingerprints.pack_column("text").alias("packed"),
+        fingerprints.fingerprint_column("text").alias("fingerprint"),
+    )
+    pairs = fingerprints.with_next_document(docs, ["packed", "fingerprint"])
+    pairs = pairs.withColumn("edited", fingerprints.edited_column("packed", "next_packed"))
     pairs = pairs.withColumn("edited_fingerprint", fingerprints.fingerprint_column("edited"))
     return pairs.select(
         "doc_id",
-        F.length("text").cast("long").alias("n_chars"),
+        "n_chars",
         F.sha2("edited", 256).alias("edited_sha256"),
         "fingerprint",
         "edited_fingerprint",

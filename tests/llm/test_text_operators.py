@@ -95,13 +95,13 @@ def test_quality_counts_and_rules(docs, texts):
 
 
 def test_fingerprints_estimate_similarity(docs, texts):
-    from pyspark.sql import functions as F
-
-    marked = docs.select("doc_id", "text", fingerprints.fingerprint_column("text").alias("mark"))
-    rows = fingerprints.with_next_document(marked, ["text", "mark"], parts=4).withColumn(
+    marked = docs.select(
+        "doc_id", fingerprints.pack_column("text").alias("packed"), fingerprints.fingerprint_column("text").alias("mark")
+    )
+    rows = fingerprints.with_next_document(marked, ["packed", "mark"], parts=4).withColumn(
         "near", fingerprints.likeness_column("mark", "next_mark")
     )
-    for r in rows.withColumn("edited", fingerprints.edited_text(F.col("text"), F.col("next_text"))).collect():
+    for r in rows.withColumn("edited", fingerprints.edited_column("packed", "next_packed")).collect():
         text, following = texts[r["doc_id"]] or "", texts[(r["doc_id"] + 1) % len(texts)] or ""
         cut = len(text) // 4
         assert r["edited"] == text[: len(text) - cut] + following[:cut]
