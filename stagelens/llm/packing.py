@@ -23,7 +23,7 @@ ISLANDS = 3
 EPOCHS = 2
 GENERATIONS = 6
 POPULATION = 4
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 250_000
 
 
 
