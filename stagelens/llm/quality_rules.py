@@ -124,6 +124,6 @@ _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_lines", "n_re
 
 def keep_good_documents(docs: DataFrame, rules: Sequence[tuple[str, float | None, float | None]] = RULES) -> DataFrame:
     """The rows of ``docs`` that break no rule, with the columns they came with."""
-    own = docs.columns
-    rows = docs.select(F.struct(*own).alias("_row"), F.col("text"))
-    return apply_quality_rules(rows, rules).filter("kept").select(*[F.col("_row").getField(c).alias(c) for c in own])
+    measured = apply_quality_rules(docs.select(F.struct(*docs.columns).alias("_row"), F.col("text")), rules)
+    # No row or one: a filter would move below the counts and work each of them out again.
+    return measured.select(F.inline(F.when(F.col("kept"), F.array("_row")))).select(*docs.columns)
