@@ -3,9 +3,8 @@
 The feed is read with Structured Streaming; every micro-batch is merged into a
 :class:`~stagelens.plans.incremental.FeedStore` by ``foreachBatch``.  Progress
 lives in the stream's checkpoint folder, so a stopped query resumes where it
-left off.  The merge keeps only versions strictly newer than the stored ones and
-records the ids of applied batches, so a batch replayed after a failure changes
-nothing.  There is no lateness cut-off: a line arriving months late, or a
+left off.  The merge keeps only versions strictly newer than the stored ones, so a
+batch replayed after a failure changes nothing, and several streams may feed one store.  There is no lateness cut-off: a line arriving months late, or a
 correction, is applied like any other, and the stored fact always equals a full
 rebuild over the lines consumed so far.
 """
