@@ -16,7 +16,7 @@ from stagelens.session import ensure_checkpoint_dir
 SIMILARITY = 0.8
 BANDS = 30
 ROWS = 5
-BLOCK_SHINGLES = 8_000_000
+BLOCK_SHINGLES = 2_000_000
 
 _UNIT = 2.0**-53
 
@@ -105,7 +105,8 @@ def similar_links(sets: list[np.ndarray], threshold: float) -> list[tuple[int, i
     """
     sizes = np.array([len(s) for s in sets])
     _, elements, frequency = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    owner = np.repeat(np.arange(len(sets)), sizes)
+    elements = elements.astype(np.int32)
+    owner = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
     starts = np.concatenate([[0], np.cumsum(sizes)])
     central = np.bincount(owner, frequency[elements], len(sets)) / np.maximum(sizes, 1)
     links, waiting, left = [], np.ones(len(sets), bool), len(sets)

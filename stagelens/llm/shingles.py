@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 
 SHINGLE_WORDS = 5
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 BLOCK_TEXTS = 1 << 16
 
 _ELEMENT_BITS = np.uint64(48)
