@@ -23,6 +23,7 @@ from stagelens.plans import (
     profile,
     quality,
     reports,
+    robustness,
     star,
     validation,
 )
@@ -475,6 +476,25 @@ def warehouse_publish(spark: SparkSession, base_dir: str) -> DataFrame:
     return build.warehouse_publish(Inputs(spark, base_dir), build.default_target(spark))
 
 
+def overlap_sensitivity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Before and after means with overlapping event windows set apart."""
+    i = Inputs(spark, base_dir)
+    return robustness.overlap_sensitivity(i.fact, i.dated_events)
+
+
+def placebo_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each event's change in PM2.5 beside the changes around ordinary days at the station."""
+    i = Inputs(spark, base_dir)
+    return robustness.placebo_benchmark(i.fact, i.dated_events, i.state)
+
+
+def weather_adjusted_before_after(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The change in PM2.5 raw and net of the weather; the model and residuals are written below the warehouse folder."""
+    i = Inputs(spark, base_dir)
+    run = build.new_run_dir(build.default_target(spark), "weather-adjustment")
+    return robustness.weather_adjusted_before_after(robustness.write_weather_adjustment(i.fact, run), i.dated_events)
+
+
 def gated_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the gated build below the session's warehouse folder; one row per step reached."""
     return build.gated_build(Inputs(spark, base_dir), build.default_target(spark))

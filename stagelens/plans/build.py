@@ -2,9 +2,9 @@
 build from raw files to the analysis panel, and the warehouse publish.
 
 Outputs go below a ``target`` folder given by the caller, one fresh sub-folder
-per run, so a run never overwrites or removes what another run wrote.  A run is
-published by writing a small ``_SUCCESS.json`` marker last; readers take the
-newest run that has one.
+per run, so a run never overwrites or removes what another run wrote.  A finished
+build has a small ``_SUCCESS.json`` marker, written last; a finished warehouse
+publish is recorded in ``_published``, where ``latest_warehouse`` finds the newest.
 """
 
 from __future__ import annotations
@@ -190,54 +190,75 @@ def gated_build(inputs: Inputs, target: str, event_half_width: int = 7) -> DataF
     return log.frame(spark)
 
 
+WAREHOUSE_TABLES = ("stations", "station_daily", "verified_events", "season_state", "enriched_panel")
+PUBLISHED = "_published"
+
+
+def _published_names(spark: SparkSession, target: str) -> list[str]:
+    """The files that record publishes, oldest first."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(target, PUBLISHED)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    return sorted(n for f in fs.listStatus(path) if (n := f.getPath().getName()).endswith(".json"))
+
+
+def latest_warehouse(spark: SparkSession, target: str) -> dict[str, DataFrame]:
+    """The tables of the latest complete publish below ``target``, all from the same one; none before the first."""
+    names = _published_names(spark, target)
+    if not names:
+        return {}
+    record = spark.read.text(os.path.join(target, PUBLISHED, names[-1]), wholetext=True).first()[0]
+    run = os.path.join(target, json.loads(record)["run"])
+    return {name: spark.read.parquet(os.path.join(run, name)) for name in WAREHOUSE_TABLES}
+
+
+def _switch_readers(spark: SparkSession, target: str, run: str) -> None:
+    """Record ``run`` as the latest publish: its small file appears whole, by one rename."""
+    number = int(names[-1].split(".")[0]) + 1 if (names := _published_names(spark, target)) else 1
+    _write_marker(spark, run, {"run": os.path.basename(run)})
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = path(target).getFileSystem(spark._jsc.hadoopConfiguration())
+    fs.mkdirs(path(target, PUBLISHED))
+    record = path(target, f"{PUBLISHED}/{number:09d}.json")
+    if fs.exists(record) or not fs.rename(path(run, MARKER), record):
+        raise RuntimeError(f"another publish below {target} took number {number}")
+
+
 def warehouse_publish(inputs: Inputs, target: str) -> DataFrame:
     """Full rebuild of the published tables, refused when the calendar contract has an
     ERROR or a key check fails.
 
-    On success every table is written into a fresh run folder and the run is
-    published by its marker file (so readers never see a half-written set);
-    temporary views are registered over the written tables.  Returns the row
-    count of each table and view, or one ``refused`` row per failed gate.
+    All five tables are written into a fresh run folder before readers switch to it at
+    once; ``latest_warehouse`` opens them, and temporary views are registered over them.  A
+    refused or failed publish leaves the one before in force.  Returns the row count of each
+    table, or one ``refused`` row per failed gate.
     """
     spark = inputs.spark
     findings = contract.event_contract_check(inputs.stage_orders)
-    n_error = findings.filter(F.col("severity") == "ERROR").count()
-    keys = validation.key_violations(inputs.stations_raw, inputs.fact, inputs.events)
-    n_keys = keys.count()
-    refused = []
-    if n_error:
-        refused.append(("gate", None, "refused"))
-    if n_keys:
-        refused.append(("gate", None, "refused"))
+    gates = [findings.filter(F.col("severity") == "ERROR"), validation.key_violations(inputs.stations_raw, inputs.fact, inputs.events)]
+    refused = [("gate", None, "refused") for found in gates if not found.isEmpty()]
     schema = "table_name string, n_rows bigint, status string"
     if refused:
         return spark.createDataFrame(refused, schema)
     run = new_run_dir(target, "warehouse")
-    tables = {
-        "stations": inputs.stations,
-        "station_daily": inputs.fact,
-        "verified_events": verified_events(inputs.stage_orders),
-    }
-    counts = []
-    for name, df in tables.items():
+
+    def write(name: str, df: DataFrame, *parts: str) -> DataFrame:
         path = os.path.join(run, name)
-        writer = df.write.mode("errorifexists")
-        if name == "station_daily":
-            writer = writer.partitionBy("year")
-        writer.parquet(path)
-        written = spark.read.parquet(path)
-        written.createOrReplaceTempView(name)
-        counts.append((name, written.count(), "published"))
-    fact = spark.table("station_daily")
-    calendar = calendar_dim(fact)
-    season = season_state(calendar, spark.table("verified_events"))
-    enriched = enriched_panel(fact, spark.table("stations"), season)
-    calendar.createOrReplaceTempView("calendar_dim")
-    season.createOrReplaceTempView("season_state")
-    enriched.createOrReplaceTempView("enriched_panel")
-    counts.append(("season_state", season.count(), "published"))
-    counts.append(("enriched_panel", enriched.count(), "published"))
+        df.write.mode("errorifexists").partitionBy(*parts).parquet(path)
+        return spark.read.parquet(path)
+
+    stations, fact = write("stations", inputs.stations), write("station_daily", inputs.fact, "year")
+    events = write("verified_events", verified_events(inputs.stage_orders))
+    season = write("season_state", season_state(calendar_dim(fact), events))
+    write("enriched_panel", enriched_panel(fact, stations, season))
+    _switch_readers(spark, target, run)
+    counts = []
+    for name in WAREHOUSE_TABLES:
+        table = spark.read.parquet(os.path.join(run, name))
+        table.createOrReplaceTempView(name)
+        counts.append((name, table.count(), "published"))
+    calendar_dim(fact).createOrReplaceTempView("calendar_dim")
     counts.append(("events_in_file", inputs.stage_orders.count(), "published"))
-    counts.append(("events_loaded", counts[2][1], "published"))
-    _write_marker(spark, run, {"tables": counts})
+    counts.append(("events_loaded", events.count(), "published"))
     return spark.createDataFrame(counts, schema)

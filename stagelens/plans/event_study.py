@@ -192,11 +192,6 @@ def sensitivity_profiles(
     )
 
 
-def period_box_input(panel: DataFrame) -> DataFrame:
-    """Panel rows labelled with their period, for grouped box statistics."""
-    return panel.withColumn("period", period_label(F.col("relative_day")))
-
-
 def event_panel_checks(panel: DataFrame, events: DataFrame, stations: DataFrame, half_width: int) -> DataFrame:
     """Integrity checks of the dense event panel built at ``half_width``.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from stagelens.inputs import Inputs
 from stagelens.plans import build
-from stagelens.sources.tables import STAGE_ORDERS
+from stagelens.sources.tables import FEED_LINES, STAGE_ORDERS, STATIONS
 
 
 def clean_calendar(inputs):
@@ -36,14 +36,18 @@ def test_publish_is_refused_on_contract_errors(spark, odd, scratch):
     assert not os.listdir(scratch)
 
 
-def test_publish_with_a_clean_calendar(spark, sf001, scratch):
-    base = Inputs(spark, sf001)
-    i = Inputs(spark, sf001, {STAGE_ORDERS: clean_calendar(base)})
-    got = {r["table_name"]: r for r in build.warehouse_publish(i, scratch).collect()}
-    if "gate" in got:
-        # The registry of this scale holds repeated rows, which the key gate refuses.
-        assert base.stations_raw.count() != base.stations_raw.dropDuplicates(["station_id"]).count()
-        return
-    assert got["station_daily"]["n_rows"] == base.fact.count()
-    assert got["events_loaded"]["n_rows"] == clean_calendar(base).count()
-    assert spark.table("enriched_panel").count() == got["enriched_panel"]["n_rows"]
+def test_readers_keep_the_last_complete_publish(spark, odd, scratch):
+    base = Inputs(spark, odd)
+    assert build.latest_warehouse(spark, scratch) == {}
+    clean = {STAGE_ORDERS: clean_calendar(base), STATIONS: base.stations_raw.dropDuplicates(["station_id"])}
+    for year in (2022, 2023):
+        lines = base.feed_lines.filter(F.year("received_at") <= year)
+        i = Inputs(spark, odd, clean | {FEED_LINES: lines})
+        got = {r["table_name"]: r for r in build.warehouse_publish(i, scratch).collect()}
+        tables = build.latest_warehouse(spark, scratch)
+        assert set(tables) == set(build.WAREHOUSE_TABLES)
+        assert {n: t.count() for n, t in tables.items()} == {n: got[n]["n_rows"] for n in tables}
+        assert got["station_daily"]["n_rows"] == i.fact.count() > 0
+    assert {r["status"] for r in build.warehouse_publish(base, scratch).collect()} == {"refused"}
+    after = build.latest_warehouse(spark, scratch)
+    assert after["station_daily"].inputFiles() == tables["station_daily"].inputFiles()
