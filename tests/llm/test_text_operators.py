@@ -165,6 +165,18 @@ def test_packed_sequences_hold_every_token_once(docs, texts):
     assert len(places) <= 1.02 * lengths / 1024 + 1
 
 
+def test_token_ids_of_oddly_spaced_texts_equal_the_library():
+    from tokenizers import Tokenizer
+
+    file, random_ = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), random.Random(3)
+    parts = ["a", "the", "Don't", "'s", "x1", "99", " ", " ", " b", "\n", "\t", "\r", "  ", "\x1c", "\xa0", "é", "漢", ".", "!?", "<|endoftext|>"]
+    texts = ["".join(random_.choices(parts, k=random_.randint(0, 9))) for _ in range(5000)]
+    with open(file, encoding="utf-8") as f:
+        tokenizer = packing.ChunkedTokenizer(f.read())
+    library = Tokenizer.from_file(file).encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in tokenizer.encode(texts)] == [e.ids for e in library]
+
+
 def test_archives_round_trip(spark, scratch):
     pages = [(n, f"http://pages.invalid/{n}", ["", None, "<p>é</p>", "x" * 70_000, "<b>%d</b>" % n][n % 5]) for n in range(60)]
     table = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3)
