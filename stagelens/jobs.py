@@ -435,9 +435,10 @@ def rolling_daily_mean(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def star_schema(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The reporting star schema's tables with their kind, size and columns."""
+    """Write the reporting star schema below the session's warehouse folder; return its tables with their kind, size and columns."""
     i = Inputs(spark, base_dir)
-    return star.star_catalog(star.star_schema(i.merged, i.event_panel(7), i.stations, i.events))
+    tables = star.star_schema(i.merged, i.event_panel(7), i.stations, i.events)
+    return star.star_catalog(star.write_star_schema(tables, build.new_run_dir(build.default_target(spark), "star")))
 
 
 # --- checks of the built tables ------------------------------------------------------

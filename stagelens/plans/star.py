@@ -81,7 +81,10 @@ def star_catalog(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def write_star_schema(tables: dict[str, DataFrame], folder: str) -> None:
-    """Write every table of the star schema as Parquet below ``folder``."""
+def write_star_schema(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write every table of the star schema as Parquet below ``folder`` and return the written tables."""
+    written = {}
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+        written[name] = df.sparkSession.read.parquet(f"{folder}/{name}")
+    return written
