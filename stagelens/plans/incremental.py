@@ -229,13 +229,16 @@ class FeedStore:
         Stored versions of the incoming lines are looked up only in the incoming
         file years; touched station-days are recomputed from the lines of those
         days (a date-range filter reaches the Parquet scan); and only the years
-        that change are written.
+        that change are written.  Stored lines of a station that has joined the
+        registry since are resolved now, as if they had just arrived.
         """
         snap = self.snapshot()
         if snap is None:
             return self.initialize(new_lines, stations)
         incoming = _part(typed_lines(new_lines, stations))
-        line_parts = _distinct(incoming, "part")
+        unknown = self.read("lines", snap).filter(F.col("station_id").isNull()).drop("station_id", "station_name", "year")
+        known_now = resolve_lines(unknown, stations).filter(F.col("station_id").isNotNull())
+        line_parts = sorted({*_distinct(incoming, "part"), *_distinct(_part(known_now), "part")})
         stored_here = self.read("lines", snap, line_parts)
         stored_keys = stored_here.select(*LINE_KEY, F.col("received_at").alias("_stored_at"))
         newer = (
@@ -243,6 +246,13 @@ class FeedStore:
             .filter(F.col("_stored_at").isNull() | (F.col("received_at") > F.col("_stored_at")))
             .drop("_stored_at", "part")
         )
+        # The lines to apply are used many times below, so they are worked out once and stored.
+        arrived = os.path.join(self.root, f"arrived-{uuid.uuid4().hex}")
+        columns = newer.columns
+        newer.write.parquet(arrived)
+        applied = self.spark.read.parquet(arrived).select(*LINE_KEY)
+        known_now.join(applied, on=list(LINE_KEY), how="left_anti").select(*columns).write.mode("append").parquet(arrived)
+        newer = self.spark.read.parquet(arrived)
         newer_keys = newer.select(*LINE_KEY)
         replaced = stored_here.join(newer_keys, on=list(LINE_KEY), how="left_semi")
         touched_days = (
@@ -301,7 +311,10 @@ class FeedStore:
             "fact": (fact_next, fact_parts),
             "quarantine": (q_next, q_parts),
         }
-        return self._write_version(snap.version + 1, tables, high, snap)
+        merged = self._write_version(snap.version + 1, tables, high, snap)
+        fs, jvm = self._fs()
+        fs.delete(jvm.org.apache.hadoop.fs.Path(arrived), True)
+        return merged
 
 
 def _distinct(df: DataFrame, col: str) -> list:

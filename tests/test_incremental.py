@@ -34,6 +34,17 @@ def test_merge_equals_rebuild_and_is_idempotent(spark, odd):
     assert q_store == q_full
 
 
+def test_a_station_that_joins_the_registry_later_gets_its_stored_lines(spark, odd):
+    i = Inputs(spark, odd)
+    late_station = i.fact.agg(F.max("station_id")).first()[0]
+    store = FeedStore(spark, tempfile.mkdtemp(prefix="stagelens-upsert-"))
+    store.initialize(i.feed_lines, i.stations_raw.filter(F.col("station_id") != late_station))
+    assert store.fact().filter(F.col("station_id") == late_station).isEmpty()
+    store.merge(i.feed_lines.limit(1), i.stations_raw)
+    assert rows(store.fact()) == rows(i.fact)
+    assert store.quarantine().count() == i.station_daily.quarantine.count()
+
+
 def test_merge_in_three_slices(spark, sf001):
     i = Inputs(spark, sf001)
     lo, hi = i.feed_lines.agg(F.min("received_at"), F.max("received_at")).collect()[0]
