@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 import json
 import re
-import zlib
+import uuid
 from array import array
 from collections.abc import Callable, Iterator
 
@@ -102,26 +102,27 @@ def _cutter(tokenizer_json: str, capacity: int, end_token: int) -> Callable[[Ite
                 n = len(ids) // 4
                 starts = [0, *range(n % capacity or capacity, n, capacity)]
                 pieces = zip(starts, [*starts[1:], n])
-                rows.append([{"start": a, "length": b - a, "ids_crc32": zlib.crc32(ids[4 * a : 4 * b])} for a, b in pieces])
+                rows.append([{"start": a, "length": b - a, "ids": ids[4 * a : 4 * b]} for a, b in pieces])
             yield pd.Series(rows, index=texts.index, dtype=object)
 
     return cut
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_token: int = END_TOKEN) -> DataFrame:
-    """The token pieces of each row: its columns without ``text``, ``piece``, ``start``, ``length`` and ``ids_crc32``.
+    """The token pieces of each row: its columns without ``text``, ``piece``, ``start``, ``length`` and ``ids``.
 
-    A document's ids are those of the byte-level tokenizer file and an end token.  One of
+    ``ids`` holds the token ids of the piece as little-endian 32-bit integers, which
+    ``numpy.frombuffer(ids, "<u4")`` reads.  A document's ids are those of the byte-level tokenizer file and an end token.  One of
     more than ``capacity`` ids is cut into pieces of that length, after a first one with what is
     over.  A missing text is empty: it has the end token alone.  The tokenizer file, below 2 MB,
     is read by the driver and travels with the job.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
-        cut = F.pandas_udf(_cutter(f.read(), capacity, end_token), "array<struct<start:long,length:long,ids_crc32:long>>")
-    own = [c for c in docs.columns if c not in ("text", "piece", "start", "length", "ids_crc32")]
+        cut = F.pandas_udf(_cutter(f.read(), capacity, end_token), "array<struct<start:long,length:long,ids:binary>>")
+    own = [c for c in docs.columns if c not in ("text", "piece", "start", "length", "ids")]
     pieces = docs.select(F.struct(*own).alias("_row"), cut("text").alias("_pieces"))
-    pieces = pieces.select("_row", F.posexplode("_pieces").alias("piece", "_piece"))
-    return pieces.select(*[F.col("_row").getField(c).alias(c) for c in own], "piece", "_piece.start", "_piece.length", "_piece.ids_crc32")
+    pieces = pieces.select("_row", F.posexplode_outer("_pieces").alias("piece", "_piece"))  # without "outer", a filter on the array tokenizes every text twice
+    return pieces.select(*[F.col("_row").getField(c).alias(c) for c in own], "piece", "_piece.start", "_piece.length", "_piece.ids")
 
 
 class _Bins:
@@ -231,6 +232,13 @@ def _island(capacity: int, epoch: int) -> Callable[[pd.Series, pd.Series, pd.Ser
     return run
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows`` from compressed files in the checkpoint folder, where sizes are read without the token ids."""
+    target = f"{ensure_checkpoint_dir(rows.sparkSession)}/pieces-{uuid.uuid4().hex}"
+    rows.write.option("compression", "zstd").parquet(target)
+    return rows.sparkSession.read.schema(rows.schema).parquet(target)
+
+
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_PIECES, islands: int = ISLANDS, epochs: int = EPOCHS) -> DataFrame:
     """``pieces`` with the ``sequence_id`` they are packed into and their ``offset`` there.
 
@@ -240,10 +248,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int =
     best of all is taken in the end.  A piece of full length has a sequence of its own.
     Offsets in a sequence are gapless from 0.
     """
-    ensure_checkpoint_dir(pieces.sparkSession)
     own = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    rows = pieces.select(F.struct(*own).alias("_row"), F.col("length").cast("int").alias("size")).checkpoint()
-    rows = rows.withColumn("id", F.monotonically_increasing_id())  # fixed: the rows are stored
+    rows = _stored(pieces.select(F.struct(*own).alias("_row"), F.col("length").cast("int").alias("size"), F.monotonically_increasing_id().alias("id")))
     short = rows.filter(F.col("size") < capacity)
     groups = max(1, -(-short.count() // group_pieces))
     short = short.withColumn("group", F.pmod(F.xxhash64("id"), F.lit(groups)))
@@ -273,5 +279,5 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int =
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
-    """The token pieces of ``docs``, each with its place in a training sequence of ``capacity`` tokens."""
+    """The token pieces of ``docs`` with their ids, each with its place in a training sequence of ``capacity`` tokens."""
     return pack_pieces(token_pieces(docs, tokenizer_file, capacity), capacity)

@@ -95,9 +95,10 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """The token pieces of each document and their places in sequences of 1024 tokens."""
+    """The token pieces of each document, a digest of their ids, and their places in sequences of 1024 tokens."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return packing.pack_documents(docs, tokenizer_path("byte_bpe_50k.json"))
+    packed = packing.pack_documents(docs, tokenizer_path("byte_bpe_50k.json"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

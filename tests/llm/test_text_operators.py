@@ -14,6 +14,7 @@ from stagelens.llm import (
     near_dedup,
     packing,
     quality_rules,
+    queries,
     sharding,
     substring_dedup,
     token_counts,
@@ -144,8 +145,6 @@ def test_token_counts_equal_the_library(docs, texts):
 
 
 def test_packed_sequences_hold_every_token_once(docs, texts):
-    import zlib
-
     from tokenizers import Tokenizer
 
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -154,7 +153,7 @@ def test_packed_sequences_hold_every_token_once(docs, texts):
     ids = {n: [*library.encode(t or "", add_special_tokens=False).ids, 2] for n, t in enumerate(texts)}
     for r in rows:
         piece = ids[r["doc_id"]][r["start"] : r["start"] + r["length"]]
-        assert zlib.crc32(np.array(piece, "<u4").tobytes()) == r["ids_crc32"] and len(piece) == r["length"]
+        assert np.frombuffer(r["ids"], "<u4").tolist() == piece and len(piece) == r["length"]
         places.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
         lengths += r["length"]
     assert lengths == sum(map(len, ids.values()))
@@ -165,6 +164,19 @@ def test_packed_sequences_hold_every_token_once(docs, texts):
     assert len(places) <= 1.02 * lengths / 1024 + 1
 
 
+def test_digests_of_packed_sequences_are_those_of_the_ids(spark, docs, texts, scratch):
+    import zlib
+
+    from tokenizers import Tokenizer
+
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    library = Tokenizer.from_file(queries.tokenizer_path("byte_bpe_50k.json"))
+    ids = {n: [*library.encode(t or "", add_special_tokens=False).ids, 2] for n, t in enumerate(texts)}
+    for r in queries.packed_sequences(spark, scratch).collect():
+        piece = ids[r["doc_id"]][r["start"] : r["start"] + r["length"]]
+        assert zlib.crc32(np.array(piece, "<u4").tobytes()) == r["ids_crc32"]
+
+
 def test_token_ids_of_oddly_spaced_texts_equal_the_library():
     from tokenizers import Tokenizer
 
