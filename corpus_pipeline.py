@@ -50,8 +50,13 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token pieces in sequences of 1024 tokens."""
-    return pack_documents(docs, tokenizer_path("byte_bpe_50k.json"))
+    """Token pieces with their ids in sequences of 1024 tokens, which follow the order of the rows in the stored ``docs``.
+
+    Files are numbered in their names; a longer number comes later.
+    """
+    name = F.col("_metadata.file_name")
+    docs = docs.withColumn("_place", F.struct(F.length(name), name, F.col("_metadata.row_index")))
+    return pack_documents(docs, tokenizer_path("byte_bpe_50k.json"), order="_place").drop("_place")
 
 
 STAGES = [

@@ -239,21 +239,45 @@ def _stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(target)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_PIECES, islands: int = ISLANDS, epochs: int = EPOCHS) -> DataFrame:
+def _in_order(rows: DataFrame, order: str, group_pieces: int) -> DataFrame:
+    """``id`` and ``size`` of ``rows``, their place ``at`` by the column ``order`` of ``_row``, and the ``group`` of consecutive ones."""
+    sorted_ = rows.select("id", "size", F.col("_row").getField(order).alias("order")).orderBy("order", "id").select("id", "size").checkpoint()
+    sorted_ = sorted_.withColumn("at", F.monotonically_increasing_id())  # the number of the part, then 33 bits for the row in it
+    sorted_ = sorted_.withColumn("part", F.shiftright("at", 33))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = sorted_.groupBy("part").count().select("part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    at = F.col("before") + F.col("at") - F.shiftleft("part", 33)
+    return sorted_.join(parts, "part").select("id", "size", at.alias("at")).withColumn("group", F.floor(F.col("at") / group_pieces))
+
+
+def pack_pieces(
+    pieces: DataFrame,
+    capacity: int = CAPACITY,
+    group_pieces: int = GROUP_PIECES,
+    islands: int = ISLANDS,
+    epochs: int = EPOCHS,
+    order: str | None = None,
+) -> DataFrame:
     """``pieces`` with the ``sequence_id`` they are packed into and their ``offset`` there.
 
     Pieces are dealt at random into groups of about ``group_pieces``, which costs at most
-    one sequence a group.  In each group several islands evolve packings of their own;
+    one sequence a group.  If ``order`` names a column, groups are consecutive pieces by
+    that column instead, and sequences are numbered by their first piece: read by rising
+    ``sequence_id``, they keep the order of the pieces to within a group.  In each group several islands evolve packings of their own;
     between epochs the best packing of each island moves on to the next one, and the
     best of all is taken in the end.  A piece of full length has a sequence of its own.
     Offsets in a sequence are gapless from 0.
     """
     own = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
     rows = _stored(pieces.select(F.struct(*own).alias("_row"), F.col("length").cast("int").alias("size"), F.monotonically_increasing_id().alias("id")))
-    short = rows.filter(F.col("size") < capacity)
-    groups = max(1, -(-short.count() // group_pieces))
-    short = short.withColumn("group", F.pmod(F.xxhash64("id"), F.lit(groups)))
-    state = short.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("size", "id"))).alias("pieces"))
+    if order is None:
+        groups = max(1, -(-rows.filter(F.col("size") < capacity).count() // group_pieces))
+        places = rows.select("id", "size", F.col("id").alias("at"), F.pmod(F.xxhash64("id"), F.lit(groups)).alias("group"))
+    else:
+        places = _in_order(rows, order, group_pieces)
+    single = F.coalesce(F.col("size") >= capacity, F.lit(True))
+    short = places.filter(~single)
+    state = short.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("size", "at", "id"))).alias("pieces"))
     state = state.select("group", "pieces", F.explode(F.sequence(F.lit(0), F.lit(islands - 1))).alias("island"))
     state = state.withColumn("own", F.lit(None).cast("array<int>")).withColumn("guest", F.lit(None).cast("array<int>"))
     ring = Window.partitionBy("group").orderBy("island")
@@ -264,20 +288,20 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int =
         state = state.withColumn("guest", F.coalesce(F.lead("own").over(ring), first))
     best = state.groupBy("group").agg(F.min_by(F.struct("pieces", "own"), F.struct(F.array_max("own"), "island")).alias("best"))
     placed = best.select("group", F.explode(F.arrays_zip(F.col("best.pieces").alias("piece"), F.col("best.own").alias("bin"))).alias("at"))
-    order = Window.partitionBy("group", "at.bin").orderBy("at.piece.id").rowsBetween(Window.unboundedPreceding, -1)
+    together = Window.partitionBy("group", "at.bin")
+    earlier = together.orderBy("at.piece.at").rowsBetween(Window.unboundedPreceding, -1)
     placed = placed.select(
         F.col("at.piece.id").alias("id"),
-        (-1 - F.col("group") * (1 << 20) - F.col("at.bin")).cast("long").alias("sequence_id"),
-        F.coalesce(F.sum("at.piece.size").over(order), F.lit(0)).cast("long").alias("offset"),
-    )
-    packed = rows.join(placed, "id", "left")
-    return packed.select(
-        *[F.col("_row").getField(c).alias(c) for c in own],
-        F.coalesce("sequence_id", "id").alias("sequence_id"),
-        F.coalesce("offset", F.lit(0).cast("long")).alias("offset"),
+        F.min("at.piece.at").over(together).alias("sequence_id"),
+        F.coalesce(F.sum("at.piece.size").over(earlier), F.lit(0)).cast("long").alias("offset"),
     )
+    placed = placed.union(places.filter(single).select("id", "at", F.lit(0).cast("long")))
+    return rows.join(placed, "id").select(*[F.col("_row").getField(c).alias(c) for c in own], "sequence_id", "offset")
+
 
+def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, order: str | None = None) -> DataFrame:
+    """The token pieces of ``docs`` with their ids, each with its place in a training sequence of ``capacity`` tokens.
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
-    """The token pieces of ``docs`` with their ids, each with its place in a training sequence of ``capacity`` tokens."""
-    return pack_pieces(token_pieces(docs, tokenizer_file, capacity), capacity)
+    ``order`` may name a column of ``docs`` that sorts them by their time in training; the sequences then follow it.
+    """
+    return pack_pieces(token_pieces(docs, tokenizer_file, capacity), capacity, order=order)
