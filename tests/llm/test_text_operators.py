@@ -132,6 +132,12 @@ def test_mixture_meets_its_targets(docs, texts):
     assert sum({r["source"]: r["target"] for r in rows}.values()) == pytest.approx(1.5 * total)
 
 
+def test_mixture_is_listed_in_order_of_first_use(spark, docs, texts, scratch):
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    first = [min(r["positions"], default=2) for r in queries.source_mixture(spark, scratch).collect()]
+    assert len(first) == len(texts) and first == sorted(first)
+
+
 def test_token_counts_equal_the_library(docs, texts):
     import sentencepiece
 
