@@ -33,14 +33,17 @@ def _headers(first: str, fields: dict[str, object]) -> bytes:
     return _LINE.join([first.encode(), *(f"{k}: {v}".encode("utf-8", "surrogatepass") for k, v in clean.items())]) + 2 * _LINE
 
 
-def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
-    """One compressed record: a response, or a revisit whose block keeps only the HTTP headers."""
+def record(page_id: int | str | None, url: str | None, payload: bytes, refers_to: int | str | None) -> bytes:
+    """One compressed record: a response, or a revisit whose block keeps only the HTTP headers.
+
+    A page without an id gets a random record id.
+    """
     revisit = refers_to is not None
     block = _headers("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)})
     block += b"" if revisit else payload
     fields = {
         "WARC-Type": "revisit" if revisit else "response",
-        "WARC-Record-ID": f"<urn:page:{page_id}>",
+        "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>" if page_id is None else f"<urn:page:{page_id}>",
         "WARC-Date": _DATE,
         "WARC-Target-URI": url,
         "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}",
@@ -63,7 +66,7 @@ def _writer(folder: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataF
             for page, url, html, first in zip(batch["page_id"], batch["url"], batch["html"], batch["refers_to"]):
                 out = out or store.open_output_stream(path, compression=None)
                 payload = html.encode("utf-8", "surrogatepass") if isinstance(html, str) else b""
-                size += out.write(record(int(page), url, payload, None if pd.isna(first) else int(first)))
+                size += out.write(record(None if pd.isna(page) else page, url, payload, None if pd.isna(first) else first))
         if out:
             out.close()
             yield pd.DataFrame({"path": [path], "bytes": [size]})
@@ -76,16 +79,17 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
 
     Of pages with equal payloads of at least ``least_bytes`` bytes, the one with the largest
     id is stored as a response and the others as revisits of it.  A missing payload is
-    empty.  Pages without an id are left out.  ``folder`` is a URI that every executor
+    empty.  Pages without an id are read back without one.  ``folder`` is a URI that every executor
     can write to.  The returned table is stored, so it names exactly the archives of the tasks
     that counted; a lost task leaves at most a file that nothing names.
     """
     ensure_checkpoint_dir(pages.sparkSession)
     html = F.coalesce("html", F.lit(""))
-    pages = pages.filter(F.col("page_id").isNotNull()).select("page_id", "url", html.alias("html"), F.sha2(html, 256).alias("digest"))
+    pages = pages.select("page_id", "url", html.alias("html"), F.sha2(html, 256).alias("digest"))
     latest = pages.groupBy("digest").agg(F.max("page_id").alias("last"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
-    refers = F.when((F.col("last") != F.col("page_id")) & (F.octet_length("html") >= least_bytes), F.col("last"))
-    rows = pages.join(latest, "digest", "left").select("page_id", "url", "html", refers.alias("refers_to"))
+    refers = F.when(~F.col("last").eqNullSafe(F.col("page_id")) & (F.octet_length("html") >= least_bytes), F.col("last"))
+    ids = F.col("page_id").cast("string").alias("page_id"), refers.cast("string").alias("refers_to")  # pandas rounds large numbers beside nulls
+    rows = pages.join(latest, "digest", "left").select("url", "html", *ids)
     return rows.mapInPandas(_writer(folder), "path string, bytes long").checkpoint()
 
 
@@ -95,7 +99,7 @@ def _fields(head: bytes) -> dict[str, str]:
 
 
 def _page_number(urn: str | None) -> int | None:
-    return int(urn.strip("<>").rpartition(":")[2]) if urn else None
+    return int(urn.strip("<>").rpartition(":")[2]) if urn and urn.startswith("<urn:page:") else None
 
 
 def _parse(data: bytes) -> tuple:
@@ -155,7 +159,8 @@ def _reader(folder: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataF
     columns = [c.split()[0] for c in RECORDS.split(", ")]
 
     def table(rows: list[tuple]) -> pd.DataFrame:
-        return pd.DataFrame(rows, columns=columns).astype({"refers_to": "Int64"})
+        exact = pd.DataFrame(rows, columns=columns, dtype=object)
+        return exact.astype({"page_id": "Int64", "refers_to": "Int64", "payload_bytes": "int64"})
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, _ = fs.FileSystem.from_uri(folder)

@@ -210,6 +210,21 @@ def test_archives_round_trip(spark, scratch):
         assert r["payload"] == (payload if last == n else None)
 
 
+def test_archives_keep_pages_without_an_id(spark, scratch):
+    large = 2**60 + 1
+    pages = [(None, "a", "same"), (large, "b", "same"), (None, "c", "own"), (None, "d", "own"), (large - 2, "e", "same")]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)
+    archives = warc.write_archives(table, f"file://{scratch}")
+    rows = warc.read_archives(archives, f"file://{scratch}").collect()
+    assert sorted((r["url"], r["page_id"], r["refers_to"], r["payload"]) for r in rows) == [
+        ("a", None, large, None),
+        ("b", large, None, b"same"),
+        ("c", None, None, b"own"),
+        ("d", None, None, b"own"),
+        ("e", large - 2, large, None),
+    ]
+
+
 def test_language_of_held_out_texts(spark):
     rng, rows = random.Random(3), []
     sounds = {"p": ["ka", "to", "mi"], "q": ["sch", "ung", "er"], "r": ["ção", "nha", "lo"]}
