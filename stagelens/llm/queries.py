@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from stagelens.llm import (
     fingerprints,
     language_id,
+    lexical_search,
     mixing,
     near_dedup,
     packing,
@@ -133,3 +134,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     identifier = language_id.fit_language_identifier(docs.filter(~held_out))
     named = language_id.identify_language(docs.select("doc_id", "text"), identifier)
     return named.select("doc_id", held_out.alias("held_out"), F.col("language.language").alias("lang_pred"), "language.score", "language.known")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that best match the terms of each benchmark item."""
+    return lexical_search.search_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
