@@ -24,6 +24,7 @@ from stagelens.llm import (
     sharding,
     substring_dedup,
     token_counts,
+    toxicity,
     warc,
 )
 from stagelens.session import ensure_checkpoint_dir
@@ -139,3 +140,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 documents that best match the terms of each benchmark item."""
     return lexical_search.search_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, by a classifier learnt from four fifths of the documents and their labels."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.encode(F.col("doc_id").cast("string"), "utf-8")) % 5 == 0, F.lit(False))
+    scorer = toxicity.fit_toxicity_scorer(docs.filter(~held_out), read_table(spark, folder, "labels"))
+    scored = toxicity.score_toxicity(docs, scorer)
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
