@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagelens.inputs import Inputs
+from stagelens.operators.stats import value_counts
 from stagelens.plans import (
     build,
     contract,
@@ -335,13 +336,8 @@ def histogram(spark: SparkSession, base_dir: str) -> DataFrame:
 def box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Box-plot figures for the whole panel, per station, per month of year and per event period."""
     i = Inputs(spark, base_dir)
-    long = (
-        profile.box_input(i.merged, "none")
-        .unionByName(profile.box_input(i.merged, "station_id"))
-        .unionByName(profile.box_input(i.merged, "month"))
-        .unionByName(profile.period_box_input(i.event_panel(7)))
-    )
-    return profile.box_stats(long)
+    periods = value_counts(profile.period_box_input(i.event_panel(7)), profile.BOX_KEYS, "value")
+    return profile.box_stats_of_counts(profile.panel_box_counts(i.merged).unionByName(periods))
 
 
 def station_statistics(spark: SparkSession, base_dir: str) -> DataFrame:

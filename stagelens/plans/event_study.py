@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from stagelens.functions import mean
 from stagelens.functions import round_half_away as rnd
-from stagelens.operators.stats import describe, quantile_column, unpivot_measures
+from stagelens.operators.stats import describe, describe_counts, quantile_column, unpivot_measures
+from stagelens.session import ensure_checkpoint_dir
 from stagelens.sources.feed import MEASURES
 
 PERIOD_ORDER = ("Pre", "Event", "Post")
@@ -154,18 +155,17 @@ def window_sensitivity(
 ) -> DataFrame:
     """For each half-width: panel rows and Pre/Post statistics of four measures.
 
-    The panel is built once at the widest width; a narrower panel is exactly its
-    rows with ``|relative_day| <= w``, so the widths are exploded, not rebuilt.
+    A narrower panel is exactly the rows of ``widest`` with ``|relative_day| <= w``.  So values are
+    counted per day offset in one pass over it, and the stored counts add up to any width.
     """
-    by_width = _widths_panel(widest, widths)
-    totals = by_width.groupBy("half_width").agg(F.count(F.lit(1)).alias("total_rows"))
-    long = unpivot_measures(
-        by_width.withColumn("period", period_label(F.col("relative_day"))).filter(F.col("period") != "Event"),
-        ["half_width", "period"],
-        measures,
-    )
-    stats = describe(long, ["half_width", "measure", "period"], probs=(0.5,), digits=2)
-    return stats.join(F.broadcast(totals), on="half_width", how="left").select(
+    ensure_checkpoint_dir(widest.sparkSession)
+    long = unpivot_measures(widest, ["relative_day"], measures)
+    counts = long.groupBy("relative_day", "measure", "value").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    by_width = _widths_panel(counts, widths).withColumn("period", period_label(F.col("relative_day")))
+    totals = by_width.filter(F.col("measure") == measures[0]).groupBy("half_width").agg(F.sum("n").alias("total_rows"))
+    by_width = by_width.filter(F.col("period") != "Event").groupBy("half_width", "measure", "period", "value").agg(F.sum("n").alias("n"))
+    stats = describe_counts(by_width, ["half_width", "measure", "period"])
+    return stats.join(totals, on="half_width").select(
         F.col("half_width").cast("int").alias("half_width"),
         "measure",
         "period",
@@ -196,43 +196,33 @@ def event_panel_checks(panel: DataFrame, events: DataFrame, stations: DataFrame,
     """Integrity checks of the dense event panel built at ``half_width``.
 
     ``events`` are the events the panel was built for and ``stations`` the
-    stations; the expected size is events x stations x (2h + 1).
+    stations; the expected size is events x stations x (2h + 1).  The panel is read once:
+    rows are counted per event, offset and station, then per event and offset, and these stored
+    counts, a few for each event, give all checks.
     """
+    ensure_checkpoint_dir(panel.sparkSession)
     n_events = events.select(F.count(F.lit(1))).scalar()
     n_stations = stations.select(F.count(F.lit(1))).scalar()
     width = 2 * half_width + 1
-    per_event_day = panel.groupBy("row_no", "relative_day").agg(F.count_distinct("station_id").alias("n_st"))
-    short = per_event_day.select(F.count_if(F.col("n_st") < n_stations)).scalar()
-    complete = (
-        panel.groupBy("row_no")
-        .agg(F.count_distinct("relative_day").alias("n_off"))
-        .select(F.count_if(F.col("n_off") == width))
-        .scalar()
-    )
-    distinct_keys = panel.select("row_no", "station_id", "relative_day").distinct().select(F.count(F.lit(1))).scalar()
-    totals = panel.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.abs(F.col("relative_day")) > half_width).alias("out_of_range"),
-        F.count_if(F.col("pm25_ugm3").isNull()).alias("missing"),
-    )
-    checks = F.array(
-        *[
-            F.struct(F.lit(name).alias("check"), value.cast("long").alias("value"))
-            for name, value in (
-                ("expected_rows", n_events * n_stations * F.lit(width)),
-                ("observed_rows", F.col("rows")),
-                ("events_all_offsets", complete),
-                ("short_event_days", short),
-                ("duplicate_keys", F.col("rows") - distinct_keys),
-                ("offsets_out_of_range", F.col("out_of_range")),
-                ("missing_pm25", F.col("missing")),
-            )
-        ]
-    )
-    whole = totals.select(F.explode(checks).alias("c")).select(
-        "c.check", F.lit(None).cast("string").alias("event_id"), "c.value"
-    )
-    per_event = panel.groupBy("event_id").agg(F.count_if(F.col("pm25_ugm3").isNull()).alias("value")).select(
-        F.lit("missing_pm25").alias("check"), "event_id", "value"
-    )
+    cells = panel.groupBy("event_id", "row_no", "relative_day", "station_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("pm25_ugm3").isNull()).alias("missing")
+    )
+    days = cells.groupBy("event_id", "row_no", "relative_day").agg(
+        F.sum("rows").alias("rows"), F.sum("missing").alias("missing"), F.count(F.lit(1)).alias("keys"), F.count("station_id").alias("stations")
+    ).checkpoint()
+    complete = days.groupBy("row_no").agg(F.count_distinct("relative_day").alias("offsets"))
+    complete = complete.select(F.count_if(F.col("offsets") == width)).scalar()
+    values = (
+        ("expected_rows", n_events * n_stations * F.lit(width)),
+        ("observed_rows", F.sum("rows")),
+        ("events_all_offsets", complete),
+        ("short_event_days", F.count_if(F.col("stations") < n_stations)),
+        ("duplicate_keys", F.sum("rows") - F.sum("keys")),
+        ("offsets_out_of_range", F.sum(F.when(F.abs("relative_day") > half_width, F.col("rows")).otherwise(0))),
+        ("missing_pm25", F.sum("missing")),
+    )
+    checks = [F.struct(F.lit(name).alias("check"), F.coalesce(value, F.lit(0)).cast("long").alias("value")) for name, value in values]
+    whole = days.agg(F.array(*checks).alias("checks")).select(F.inline("checks"))
+    per_event = days.groupBy("event_id").agg(F.sum("missing").alias("value")).withColumn("check", F.lit("missing_pm25"))
+    whole = whole.select("check", F.lit(None).cast("string").alias("event_id"), "value")
     return whole.unionByName(per_event)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stagelens.functions import mean, mean_over
 from stagelens.functions import round_half_away as rnd
+from stagelens.operators.ranking import add_value_ranks
 from stagelens.operators.stats import exact_quantiles, quantile_column
 
 ALL = "all"
@@ -271,14 +272,8 @@ def context_labels(sliced: DataFrame, truncated_season: str = TRUNCATED_SEASON)
 def station_dense_rank(sliced: DataFrame) -> DataFrame:
     """Dense rank of stations by unrounded mean PM2.5, highest first; NULL means get NULL."""
     per = sliced.groupBy("station_id").agg(mean("pm25_ugm3").alias("pm25_mean"))
-    w = Window.orderBy(F.col("pm25_mean").desc())
-    ranked = per.filter(F.col("pm25_mean").isNotNull()).select(
-        "station_id", "pm25_mean", F.dense_rank().over(w).cast("int").alias("pm25_rank")
-    )
-    unranked = per.filter(F.col("pm25_mean").isNull()).select(
-        "station_id", "pm25_mean", F.lit(None).cast("int").alias("pm25_rank")
-    )
-    return ranked.unionByName(unranked)
+    ranked = add_value_ranks(per, [], -F.col("pm25_mean"), dense="_dense")
+    return ranked.select("station_id", "pm25_mean", F.when(F.col("pm25_mean").isNotNull(), F.col("_dense")).alias("pm25_rank"))
 
 
 def rolling_daily_mean(trend: DataFrame) -> DataFrame:

@@ -9,14 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagelens.functions import mean
 from stagelens.functions import round_half_away as rnd
-from stagelens.operators.stats import describe, exact_quantiles, quantile_column, unpivot_measures
+from stagelens.operators.ranking import add_positions
+from stagelens.operators.stats import describe, quantile_column, quantiles_of_counts, unpivot_measures, value_counts
+from stagelens.session import ensure_checkpoint_dir
 from stagelens.sources.feed import MEASURES
 
+BOX_KEYS = ("grouping", "group_value", "measure")
+
 HISTOGRAM_MEASURES = ("pm25_ugm3", "pm10_ugm3", "air_temp_c", "rh_pct", "wind_speed_ms")
 HISTOGRAM_BINS = 30
 CATEGORICAL_COLUMNS = ("season", "policy_stage", "is_event_day", "year")
@@ -311,33 +315,42 @@ def histogram(panel: DataFrame, measures: Sequence[str] = HISTOGRAM_MEASURES, bi
 
 
 def box_stats(long: DataFrame) -> DataFrame:
-    """Box-plot figures per ``(grouping, group_value, measure)`` of a long table with ``value``.
+    """Box-plot figures per ``(grouping, group_value, measure)`` of a long table with ``value``."""
+    return box_stats_of_counts(value_counts(long, BOX_KEYS, "value"))
+
+
+def box_stats_of_counts(counted: DataFrame) -> DataFrame:
+    """Box-plot figures per ``(grouping, group_value, measure)`` from each ``value`` and its number of rows ``n``.
 
     Quartiles are exact (skew-safe); whiskers are the furthest values within
-    1.5 IQR of the quartiles; outliers are the values beyond the whiskers.
+    1.5 IQR of the quartiles; outliers are the values beyond the whiskers.  The counts are
+    stored, so whatever they come from is worked out once.
     """
-    keys = ["grouping", "group_value", "measure"]
-    vals = long.filter(F.col("value").isNotNull())
-    qs = exact_quantiles(vals, keys, "value", (0.25, 0.5, 0.75)).select(
-        *keys,
-        F.col(quantile_column(0.25)).alias("q1"),
-        F.col(quantile_column(0.5)).alias("median"),
-        F.col(quantile_column(0.75)).alias("q3"),
-    )
-    iqr = F.col("q3") - F.col("q1")
-    fenced = qs.select("*", iqr.alias("iqr"), (F.col("q1") - 1.5 * iqr).alias("lo_f"), (F.col("q3") + 1.5 * iqr).alias("hi_f"))
-    cond = [vals[k].eqNullSafe(fenced[k]) for k in keys]
-    j = vals.join(fenced, on=cond, how="inner").select(
-        *[fenced[k] for k in keys], "value", "q1", "median", "q3", "lo_f", "hi_f"
-    )
-    v = F.col("value")
-    agg = j.groupBy(*keys, "q1", "median", "q3").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(F.when(v >= F.col("lo_f"), v)).alias("whisker_low"),
-        F.max(F.when(v <= F.col("hi_f"), v)).alias("whisker_high"),
-        F.count_if((v < F.col("lo_f")) | (v > F.col("hi_f"))).alias("n_outliers"),
+    ensure_checkpoint_dir(counted.sparkSession)
+    key = F.struct(*BOX_KEYS).alias("key")  # one column, in which NULL equals NULL
+    counts = counted.groupBy(key, "value").agg(F.sum("n").alias("n")).checkpoint()
+    quartiles = quantiles_of_counts(counts, ["key"], "value", (0.25, 0.5, 0.75))
+    quartiles = quartiles.toDF("key", "q1", "median", "q3").withColumn("reach", 1.5 * (F.col("q3") - F.col("q1")))
+    v, low, high = F.col("value"), F.col("q1") - F.col("reach"), F.col("q3") + F.col("reach")
+    found = counts.join(quartiles, "key").groupBy("key", "q1", "median", "q3").agg(
+        F.sum("n").alias("n"),
+        F.min(F.when(v >= low, v)).alias("whisker_low"),
+        F.max(F.when(v <= high, v)).alias("whisker_high"),
+        F.sum(F.when((v < low) | (v > high), F.col("n")).otherwise(0)).alias("n_outliers"),
     )
-    return agg.select(*keys, "n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers")
+    return found.select("key.*", "n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers")
+
+
+def panel_box_counts(panel: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """Counts for :func:`box_stats_of_counts` of the whole merged panel, each station and each month, in one pass.
+
+    Values are counted per station and month first; the groupings add these counts up.
+    """
+    long = unpivot_measures(panel.withColumn("month", F.month("date")), ["station_id", "month"], measures)
+    counts = value_counts(long, ["station_id", "month", "measure"], "value")
+    groupings = {"none": F.lit(None), "station_id": F.col("station_id"), "month": F.col("month")}
+    groups = [F.struct(F.lit(k).alias("grouping"), v.cast("string").alias("group_value")) for k, v in groupings.items()]
+    return counts.select(F.inline(F.array(*groups)), "measure", "value", "n")
 
 
 def box_input(panel: DataFrame, grouping: str, measures: Sequence[str] = MEASURES) -> DataFrame:
@@ -420,12 +433,8 @@ def station_leaderboards(stats: DataFrame, boards=LEADERBOARDS) -> DataFrame:
         "station_id", "station_name", "e.board", "e.value", "e.desc"
     )
     sort_value = F.when(F.col("desc"), -F.col("value")).otherwise(F.col("value"))
-    w = Window.partitionBy("board").orderBy(
-        sort_value.asc_nulls_last(), F.col("station_name").asc(), F.col("station_id").asc()
-    )
-    return long.select(
-        "board", F.row_number().over(w).cast("int").alias("position"), "station_id", "station_name", "value"
-    )
+    placed = add_positions(long, ["board"], sort_value, ["station_name", "station_id"])
+    return placed.select("board", "position", "station_id", "station_name", "value")
 
 
 def monthly_counts(panel: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from stagelens.functions import mean, mean_over
 from stagelens.functions import round_half_away as rnd
 from stagelens.functions import safe_pct
 from stagelens.functions.columns import SUM_DECIMAL
+from stagelens.operators.ranking import add_value_ranks
 
 # Season ends used to close the last stage spell of a season: the last day of
 # the season, or the end of the data when the season is cut short.
@@ -87,21 +88,15 @@ def monthly_pm25(enriched: DataFrame) -> DataFrame:
 def station_rankings(enriched: DataFrame) -> DataFrame:
     """Rank stations within each season by rounded in-season mean PM2.5, dirtiest first.
 
-    ``rank`` over the rounded mean gives equal means one rank; NULL means sort last.
+    Equal means share a rank and the next one is skipped; NULL means come last.  A season with
+    very many stations is ranked by many tasks.
     """
     per = enriched.filter(F.col("season").isNotNull()).groupBy("season", "station_id", "station_name").agg(
         F.count("pm25_ugm3").alias("n_obs"),
         rnd(mean("pm25_ugm3"), 1).alias("pm25_mean"),
     )
-    w = Window.partitionBy("season").orderBy(F.col("pm25_mean").desc_nulls_last())
-    return per.select(
-        "season",
-        "station_id",
-        "station_name",
-        "n_obs",
-        "pm25_mean",
-        F.rank().over(w).cast("int").alias("rank_dirtiest"),
-    )
+    ranked = add_value_ranks(per, ["season"], -F.col("pm25_mean"), "rank_dirtiest")
+    return ranked.select("season", "station_id", "station_name", "n_obs", "pm25_mean", "rank_dirtiest")
 
 
 def stage_summary(enriched: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ anti joins; :func:`require_passed` turns a failed check into a failed run.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -83,52 +84,64 @@ def continuity_breaks(state: DataFrame, limit: int | None = None) -> DataFrame:
     return out
 
 
+def _station_totals(panel: DataFrame, start: str, end: str, rows: dict[str, Column]) -> DataFrame:
+    """Per station of the panel: its rows, its different dates, those from ``start`` to ``end``, and sums of ``rows``.
+
+    Days are counted first and stations then, so that no task holds a station's rows as they are.
+    """
+    days = panel.groupBy("station_id", "date").agg(F.count(F.lit(1)).alias("rows"), *[v.alias(k) for k, v in rows.items()])
+    asked = F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+    return days.groupBy("station_id").agg(
+        F.sum("rows").alias("rows"),
+        F.count("date").alias("dates"),
+        F.count_if(F.col("date").isNull()).alias("dateless"),
+        F.count_if(asked).alias("held"),
+        *[F.sum(k).alias(k) for k in rows],
+    )
+
+
 def merged_panel_validation(
     panel: DataFrame, stations: DataFrame, events: DataFrame, start: str = STATE_START, end: str = STATE_END
 ) -> DataFrame:
-    """Eight checks of the merged panel against the registry and the date range."""
-    spark = panel.sparkSession
-    reg = stations.select("station_id").distinct()
-    spine = date_spine(spark, start, end)
-    n_reg = reg.select(F.count(F.lit(1))).scalar()
+    """Eight checks of the merged panel against the registry and the date range.
+
+    The panel is read once: missing station-days follow from how many days each station has.
+    """
+    spine = date_spine(panel.sparkSession, start, end)
     n_days = spine.select(F.count(F.lit(1))).scalar()
-    off_days = spine.filter(
-        ~(F.month("date").isin(10, 11, 12, 1, 2))
-    ).select(F.count(F.lit(1))).scalar()
+    off_days = spine.filter(~F.month("date").isin(10, 11, 12, 1, 2)).select(F.count(F.lit(1))).scalar()
     first_event = events.select(F.min("effective_date")).scalar()
-    expected_pairs = reg.select("station_id", F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("date"))
-    missing = expected_pairs.join(panel.select("station_id", "date"), on=["station_id", "date"], how="left_anti").select(
-        F.count(F.lit(1))
-    ).scalar()
-    distinct_keys = panel.select("station_id", "date").distinct().select(F.count(F.lit(1))).scalar()
-    agg = panel.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("station_id").alias("stations"),
-        F.count_if(F.col("policy_stage").isNull()).alias("null_stage"),
-        F.count_if(F.col("season").isNull()).alias("off_season"),
-        F.count_if(
-            F.col("station_id").isNull() | F.col("station_name").isNull() | F.col("date").isNull() | F.col("year").isNull()
-        ).alias("null_keys"),
-        F.count_if((F.col("date") < first_event) & F.col("policy_stage").isNull()).alias("null_before_first"),
+    keyless = F.col("station_id").isNull() | F.col("station_name").isNull() | F.col("date").isNull() | F.col("year").isNull()
+    totals = _station_totals(
+        panel,
+        start,
+        end,
+        {
+            "null_stage": F.count_if(F.col("policy_stage").isNull()),
+            "off_season": F.count_if(F.col("season").isNull()),
+            "null_keys": F.count_if(keyless),
+            "null_before_first": F.count_if((F.col("date") < first_event) & F.col("policy_stage").isNull()),
+        },
     )
-    checks = F.array(
-        *[
-            F.struct(F.lit(name).alias("check"), exp.cast("long").alias("expected"), obs.cast("long").alias("observed"))
-            for name, exp, obs in (
-                ("row_count", n_reg * n_days, F.col("rows")),
-                ("station_count", n_reg, F.col("stations")),
-                ("unique_key", F.lit(0), F.col("rows") - distinct_keys),
-                ("stage_not_null", F.lit(0), F.col("null_stage")),
-                ("off_season_rows", n_reg * off_days, F.col("off_season")),
-                ("key_not_null", F.lit(0), F.col("null_keys")),
-                ("missing_dates", F.lit(0), missing),
-                ("stage_before_first_event", F.lit(0), F.col("null_before_first")),
-            )
-        ]
-    )
-    return agg.select(F.explode(checks).alias("c")).select(
-        "c.check", "c.expected", "c.observed", F.col("c.expected").eqNullSafe(F.col("c.observed")).alias("passed")
+    registered = stations.select("station_id").distinct().withColumn("registered", F.lit(1))
+    both = totals.withColumn("found", F.lit(1)).join(registered, "station_id", "full")
+
+    def total(column: str) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0))
+
+    n_registered = F.count("registered")
+    pairs = (
+        ("row_count", n_registered * n_days, total("rows")),
+        ("station_count", n_registered, F.count(F.when(F.col("found") == 1, F.col("station_id")))),
+        ("unique_key", F.lit(0), total("rows") - total("dates") - total("dateless")),
+        ("stage_not_null", F.lit(0), total("null_stage")),
+        ("off_season_rows", n_registered * off_days, total("off_season")),
+        ("key_not_null", F.lit(0), total("null_keys")),
+        ("missing_dates", F.lit(0), n_registered * n_days - F.coalesce(F.sum(F.when(F.col("registered") == 1, F.col("held"))), F.lit(0))),
+        ("stage_before_first_event", F.lit(0), total("null_before_first")),
     )
+    checks = [F.struct(F.lit(name).alias("check"), exp.cast("long").alias("expected"), obs.cast("long").alias("observed")) for name, exp, obs in pairs]
+    return both.agg(F.array(*checks).alias("checks")).select(F.inline("checks")).withColumn("passed", F.col("expected").eqNullSafe(F.col("observed")))
 
 
 def build_overview(state: DataFrame, panel: DataFrame, events: DataFrame) -> DataFrame:
@@ -172,86 +185,60 @@ def build_overview(state: DataFrame, panel: DataFrame, events: DataFrame) -> Dat
 def panel_expectations(
     panel: DataFrame, stations: DataFrame, events: DataFrame, start: str = STATE_START, end: str = STATE_END
 ) -> DataFrame:
-    """Rule checks of the merged panel; each rule gives its violation count."""
-    reg = stations.select("station_id").distinct()
-    in_panel = panel.select("station_id").distinct()
-    mismatch = (
-        reg.join(in_panel, "station_id", "left_anti")
-        .unionByName(in_panel.join(reg, "station_id", "left_anti"))
-        .select(F.count(F.lit(1)))
-        .scalar()
-    )
-    pairs = in_panel.select("station_id", F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("date"))
-    missing_pairs = pairs.join(panel.select("station_id", "date"), ["station_id", "date"], "left_anti")
-    n_missing = missing_pairs.select(F.count(F.lit(1))).scalar()
+    """Rule checks of the merged panel, read once; each rule gives its violation count."""
     first_event = events.select(F.min("effective_date")).scalar()
-    agg = panel.agg(
-        F.count_if(F.col("source_file").isNull() | (strip_ws("source_file") == "")).alias("provenance_present"),
-        F.count_if((F.col("policy_stage") < 0) | (F.col("policy_stage") > 4)).alias("stage_in_range"),
-        F.count_if((F.col("date") < first_event) & (F.col("policy_stage") != 0)).alias("stage_zero_before_first_event"),
-        F.count_if(~F.col("is_event_day").isin(0, 1)).alias("flag_binary"),
-        F.count_if(F.col("season").isNotNull() & ~F.col("season").rlike(r"^[0-9]{4}-[0-9]{2}$")).alias("season_format"),
-        F.count_if(F.col("year") != F.year("date")).alias("year_matches_date"),
-    )
-    rules = [
-        ("stations_match_registry", mismatch),
-        ("provenance_present", F.col("provenance_present")),
-        ("station_has_every_day", n_missing),
-        ("day_has_every_station", n_missing),
-        ("stage_in_range", F.col("stage_in_range")),
-        ("stage_zero_before_first_event", F.col("stage_zero_before_first_event")),
-        ("flag_binary", F.col("flag_binary")),
-        ("season_format", F.col("season_format")),
-        ("year_matches_date", F.col("year_matches_date")),
-    ]
-    stack = F.explode(
-        F.array(*[F.struct(F.lit(n).alias("rule"), v.cast("long").alias("violations")) for n, v in rules])
-    )
-    return agg.select(stack.alias("r")).select("r.rule", "r.violations", (F.col("r.violations") == 0).alias("passed"))
+    n_days = date_spine(panel.sparkSession, start, end).select(F.count(F.lit(1))).scalar()
+    rows = {
+        "provenance_present": F.col("source_file").isNull() | (strip_ws("source_file") == ""),
+        "stage_in_range": (F.col("policy_stage") < 0) | (F.col("policy_stage") > 4),
+        "stage_zero_before_first_event": (F.col("date") < first_event) & (F.col("policy_stage") != 0),
+        "flag_binary": ~F.col("is_event_day").isin(0, 1),
+        "season_format": F.col("season").isNotNull() & ~F.col("season").rlike(r"^[0-9]{4}-[0-9]{2}$"),
+        "year_matches_date": F.col("year") != F.year("date"),
+    }
+    totals = _station_totals(panel, start, end, {k: F.count_if(v) for k, v in rows.items()})
+    registered = stations.select("station_id").distinct().withColumn("registered", F.lit(1))
+    both = totals.withColumn("found", F.lit(1)).join(registered, "station_id", "full")
+    one_sided = F.count_if(F.col("station_id").isNotNull() & (F.col("found").isNull() | F.col("registered").isNull()))
+    missing = F.sum(F.when(F.col("station_id").isNotNull() & (F.col("found") == 1), n_days - F.col("held")))
+    rules = {"stations_match_registry": one_sided, "station_has_every_day": missing, "day_has_every_station": missing}
+    rules |= {k: F.sum(k) for k in rows}
+    found = [F.struct(F.lit(k).alias("rule"), F.coalesce(v, F.lit(0)).cast("long").alias("violations")) for k, v in rules.items()]
+    return both.agg(F.array(*found).alias("rules")).select(F.inline("rules")).withColumn("passed", F.col("violations") == 0)
+
+
+# What identifies a row of each table, and which columns must be filled.
+TABLE_KEYS = {
+    "monitor_stations": (("station_id",), ("station_id", "station_name")),
+    "station_daily": (("station_id", "date"), ("station_id", "date", "year", "source_file")),
+    "verified_events": (("event_id",), ("event_id", "effective_date", "season")),
+}
 
 
 def key_violations(stations: DataFrame, fact: DataFrame, events: DataFrame) -> DataFrame:
-    """Repeated primary keys, NULL key cells and fact stations missing from the registry."""
-    ev = events.select(strip_ws("event_id").alias("event_id"))
-    checks = []
-
-    def dup(table: str, df: DataFrame, keys: Sequence[str]) -> DataFrame:
-        g = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
-        return g.agg(F.sum(F.col("n") - 1).alias("violations")).select(
-            F.lit(table).alias("table_name"),
-            F.lit("duplicate_key").alias("rule"),
-            F.lit(", ".join(keys)).alias("column_name"),
-            F.col("violations").cast("long").alias("violations"),
-        )
-
-    def not_null(table: str, df: DataFrame, cols: Sequence[str]) -> DataFrame:
-        one = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-        stack = F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).alias("v")) for c in cols]))
-        return one.select(stack.alias("x")).select(
-            F.lit(table).alias("table_name"),
-            F.lit("not_null").alias("rule"),
-            F.col("x.c").alias("column_name"),
-            F.col("x.v").cast("long").alias("violations"),
-        )
-
-    checks.append(dup("monitor_stations", stations, ["station_id"]))
-    checks.append(not_null("monitor_stations", stations, ["station_id"]))
-    checks.append(dup("station_daily", fact, ["station_id", "date"]))
-    checks.append(not_null("station_daily", fact, ["station_id", "date"]))
-    checks.append(dup("verified_events", ev, ["event_id"]))
-    checks.append(not_null("verified_events", ev, ["event_id"]))
-    reg = stations.select("station_id").distinct()
-    fk = fact.join(reg, on="station_id", how="left_anti").agg(F.count(F.lit(1)).alias("v")).select(
-        F.lit("station_daily").alias("table_name"),
-        F.lit("foreign_key").alias("rule"),
-        F.lit("station_id").alias("column_name"),
-        F.col("v").cast("long").alias("violations"),
-    )
-    checks.append(fk)
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
-    return out.filter(F.col("violations").isNotNull() & (F.col("violations") > 0))
+    """Repeated keys, NULLs in columns that must be filled, and fact stations missing from the registry.
+
+    One row per table, rule and column with a violation.  For repeated keys ``violations``
+    counts the surplus rows and ``n_keys`` the keys that occur more than once; a key with a NULL
+    part equals no other.  ``n_keys`` is NULL for the other rules.
+    """
+
+    def found(table: str, rule: str, column: Column, violations: Column, n_keys: Column) -> list[Column]:
+        values = {"table_name": F.lit(table), "rule": F.lit(rule), "column_name": column}
+        counts = {"violations": violations.cast("long"), "n_keys": n_keys.cast("long")}
+        return [value.alias(name) for name, value in (values | counts).items()]
+
+    no_keys, checks = F.lit(None), []
+    tables = {"monitor_stations": stations, "station_daily": fact, "verified_events": events.withColumn("event_id", strip_ws("event_id"))}
+    for table, (keys, filled) in TABLE_KEYS.items():
+        rows = tables[table]
+        again = rows.dropna(subset=list(keys)).groupBy(*keys).count().filter("count > 1").agg(F.sum(F.col("count") - 1).alias("v"), F.count(F.lit(1)).alias("k"))
+        checks.append(again.select(*found(table, "duplicate_key", F.lit(", ".join(keys)), F.col("v"), F.col("k"))))
+        nulls = rows.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in filled]).unpivot([], list(filled), "c", "v")
+        checks.append(nulls.select(*found(table, "not_null", F.col("c"), F.col("v"), no_keys)))
+    strays = fact.join(stations.select("station_id"), "station_id", "left_anti").agg(F.count(F.lit(1)).alias("v"))
+    checks.append(strays.select(*found("station_daily", "foreign_key", F.lit("station_id"), F.col("v"), no_keys)))
+    return reduce(DataFrame.unionByName, checks).filter(F.col("violations") > 0)
 
 
 def require_passed(checks: DataFrame, what: str) -> None:

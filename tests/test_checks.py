@@ -68,16 +68,27 @@ def test_panel_checks(spark):
 
 
 def test_key_violations(spark):
-    stations = spark.createDataFrame([("a",), ("a",), ("b",)], "station_id string")
+    stations = spark.createDataFrame([("a", "A"), ("a", None), ("a", "A"), ("b", "B"), (None, "C"), (None, "C")], "station_id string, station_name string")
+    day = d("2022-01-01")
     fact = spark.createDataFrame(
-        [("a", d("2022-01-01")), ("a", d("2022-01-01")), ("z", d("2022-01-01")), (None, d("2022-01-02"))],
-        "station_id string, date date",
+        [("a", day, 2022, "f"), ("a", day, None, "f"), ("z", day, 2022, None), (None, day, 2022, "f"), (None, day, 2022, "f"), ("a", None, 2022, "f"), ("a", None, 2022, "f")],
+        "station_id string, date date, year int, source_file string",
     )
-    events = spark.createDataFrame([("E1 ",), ("E1",), ("E2",)], "event_id string")
-    got = {(r["table_name"], r["rule"], r["column_name"]): r["violations"] for r in validation.key_violations(stations, fact, events).collect()}
-    assert got[("monitor_stations", "duplicate_key", "station_id")] == 1
-    assert got[("station_daily", "duplicate_key", "station_id, date")] == 1
-    assert got[("station_daily", "not_null", "station_id")] == 1
-    assert got[("station_daily", "foreign_key", "station_id")] == 2
-    assert got[("verified_events", "duplicate_key", "event_id")] == 1
-    assert ("station_daily", "not_null", "date") not in got
+    events = spark.createDataFrame(
+        [("E1 ", day, "2022-23"), ("E1", None, "2022-23"), ("E2", day, None), ("E2", day, None)], "event_id string, effective_date date, season string"
+    )
+    rows = validation.key_violations(stations, fact, events).collect()
+    assert {(r["table_name"], r["rule"], r["column_name"]): (r["violations"], r["n_keys"]) for r in rows} == {
+        ("monitor_stations", "duplicate_key", "station_id"): (2, 1),
+        ("monitor_stations", "not_null", "station_id"): (2, None),
+        ("monitor_stations", "not_null", "station_name"): (1, None),
+        ("station_daily", "duplicate_key", "station_id, date"): (1, 1),  # keys without a station or day equal no other
+        ("station_daily", "not_null", "station_id"): (2, None),
+        ("station_daily", "not_null", "date"): (2, None),
+        ("station_daily", "not_null", "year"): (1, None),
+        ("station_daily", "not_null", "source_file"): (1, None),
+        ("station_daily", "foreign_key", "station_id"): (3, None),
+        ("verified_events", "duplicate_key", "event_id"): (2, 2),
+        ("verified_events", "not_null", "effective_date"): (1, None),
+        ("verified_events", "not_null", "season"): (2, None),
+    }
