@@ -258,7 +258,9 @@ def warehouse_publish(inputs: Inputs, target: str) -> DataFrame:
         table = spark.read.parquet(os.path.join(run, name))
         table.createOrReplaceTempView(name)
         counts.append((name, table.count(), "published"))
-    calendar_dim(fact).createOrReplaceTempView("calendar_dim")
+    calendar = calendar_dim(fact)
+    calendar.createOrReplaceTempView("calendar_dim")
+    counts.append(("calendar_dim", calendar.count(), "published"))
     counts.append(("events_in_file", inputs.stage_orders.count(), "published"))
     counts.append(("events_loaded", events.count(), "published"))
     return spark.createDataFrame(counts, schema)

@@ -2,17 +2,16 @@
 
 Daily files differ in header (a column missing, an extra column, two columns
 swapped, PM headers in lower case), so columns are never bound by position.
-Each file is read whole as one row (a daily file holds about a year of lines),
-its lines are numbered with ``posexplode``, every line is parsed with
-``from_csv`` and its values are keyed by the file's own header names.  This
+Lines are read one by one and their values keyed by the file's own header names.  This
 gives the same line table as the feed table: one row per file line, values as
-text under the standard column names.  Files are spread over tasks by Spark;
-no file list passes through the driver.
+text under the standard column names.  Spark cuts large files into blocks that different
+tasks read; lines are numbered inside a block, and a small table of blocks tells how many
+lines of the file come before.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stagelens.sources.calendar import CALENDAR_COLUMNS
@@ -60,16 +59,27 @@ def _line_fields(line: Column) -> Column:
     return F.transform(F.regexp_extract_all(line, F.lit(_FIELD), F.lit(1)), plain)
 
 
-def _whole_files(spark: SparkSession, path: str, glob: str) -> DataFrame:
-    return spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", "true").text(
-        path, wholetext=True
-    ).select(
-        F.col("value"),
-        F.col("_metadata.file_name").alias("file_name"),
+def _files(spark: SparkSession, path: str, glob: str, kind: str) -> DataFrame:
+    files = spark.read.format(kind).option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
+    return (files.option("lineSep", "\n") if kind == "text" else files).load(path)
+
+
+def _numbered_lines(spark: SparkSession, path: str, glob: str) -> DataFrame:
+    """``(file_path, file_name, modified_at, pos, line, header)``: every line with its place in its file, from 0."""
+    lines = _files(spark, path, glob, "text").select(
         F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_size").alias("size_bytes"),
+        F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.rtrim("value", F.lit("\r")).alias("line"),
+        F.monotonically_increasing_id().alias("at"),  # rises by one from line to line of a block
     )
+    blocks = lines.groupBy("file_path", "block").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("at", "line")).alias("first"))
+    so_far = Window.partitionBy("file_path").orderBy("block")
+    earlier = F.coalesce(F.sum("n").over(so_far.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    blocks = blocks.select("file_path", "block", (earlier - F.col("first.at")).alias("shift"), F.first("first.line").over(so_far).alias("header"))
+    placed = lines.join(blocks, ["file_path", "block"])
+    return placed.select("file_path", "file_name", "modified_at", (F.col("at") + F.col("shift")).alias("pos"), "line", "header")
 
 
 def _split_lines(text: Column) -> Column:
@@ -84,14 +94,19 @@ def _landing_folder(file_path: Column) -> Column:
 
 
 def read_feed_listing(spark: SparkSession, path: str, glob: str = "*.[cC][sS][vV]") -> DataFrame:
-    """The delivered-file listing of a folder of daily files: name, landing folder, header, size, time."""
-    files = _whole_files(spark, path, glob)
+    """The delivered-file listing of a folder of daily files: name, landing folder, header, size, time.
+
+    Files without a single byte are not listed, as Spark reads none.
+    """
+    files = _files(spark, path, glob, "binaryFile").select("_metadata")  # the contents are not read
+    headers = _numbered_lines(spark, path, glob).filter("pos = 0").select("file_path", "line")
+    files = files.withColumn("file_path", F.col("_metadata.file_path")).join(headers, "file_path", "left")
     return files.select(
-        F.col("file_name").alias("source_file"),
+        F.col("_metadata.file_name").alias("source_file"),
         _landing_folder(F.col("file_path")).alias("city"),
-        F.element_at(_split_lines(F.col("value")), 1).alias("header_line"),
-        F.col("size_bytes").cast("long").alias("size_bytes"),
-        F.col("modified_at").cast("timestamp_ntz").alias("landed_at"),
+        F.col("line").alias("header_line"),
+        F.col("_metadata.file_size").cast("long").alias("size_bytes"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
     )
 
 
@@ -102,16 +117,15 @@ def read_feed_lines(spark: SparkSession, path: str, glob: str = "*.[cC][sS][vV]"
     ``line_no`` (1-based), ``received_at`` (the file's modification time) and
     the 25 reading columns as text, each taken from the field under its header
     name however the file orders or spells it (letter case aside).  A column
-    absent from a file's header is NULL for that file.
+    absent from a file's header is NULL for that file.  A large file is shared by several tasks.
     """
-    text_lines = _split_lines(F.col("value"))
-    files = _whole_files(spark, path, glob)
-    lines = files.select(
+    lines = _numbered_lines(spark, path, glob).select(
         F.col("file_name").alias("source_file"),
         _landing_folder(F.col("file_path")).alias("city"),
         F.col("modified_at").cast("timestamp_ntz").alias("received_at"),
-        F.transform(F.split(F.get(text_lines, F.lit(0)), ",", -1), lambda h: F.lower(F.trim(h))).alias("names"),
-        F.posexplode(text_lines).alias("pos", "line"),
+        F.transform(F.split("header", ",", -1), lambda h: F.lower(F.trim(h))).alias("names"),
+        "pos",
+        "line",
     )
     data = lines.filter(F.col("pos") > 0).withColumn("fields", _line_fields(F.col("line")))
     return data.select(

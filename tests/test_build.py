@@ -105,6 +105,7 @@ def test_readers_keep_the_last_complete_publish(spark, odd, scratch):
         assert set(tables) == set(build.WAREHOUSE_TABLES)
         assert {n: t.count() for n, t in tables.items()} == {n: got[n]["n_rows"] for n in tables}
         assert got["station_daily"]["n_rows"] == i.fact.count() > 0
+        assert got["calendar_dim"]["n_rows"] == i.fact.select("date").distinct().count()
     assert {r["status"] for r in build.warehouse_publish(base, scratch).collect()} == {"refused"}
     after = build.latest_warehouse(spark, scratch)
     assert after["station_daily"].inputFiles() == tables["station_daily"].inputFiles()

@@ -79,3 +79,25 @@ def test_wide_files_and_equal_names_in_two_folders(spark, scratch):
     write(os.path.join(scratch, "west", name), "AT (°C),Timestamp\n7,2023-05-02\n")
     rows = sorted((r["city"], r["reading_ts"], r["air_temp_c"], r["pm25_ugm3"]) for r in read_feed_lines(spark, scratch).collect())
     assert rows == [("east", "2023-05-01", "21", None), ("west", "2023-05-02", "7", None)]
+
+
+def test_a_file_shared_by_several_tasks_keeps_its_line_numbers(spark, scratch):
+    """Lines of different lengths, with blank lines and both kinds of line end, in blocks of a few hundred bytes."""
+    days = [f"2023-{m:02}-{d:02}" for m in range(1, 13) for d in range(1, 29)]
+    write(os.path.join(scratch, "east", "long.csv"), "Timestamp,AT (°C)\r\n" + "".join(f"{d},{'9' * (n % 40)}\r\n" for n, d in enumerate(days)))
+    write(os.path.join(scratch, "west", "short.csv"), "AT (°C),Timestamp\n1,2023-01-01\n\n3,2023-01-03")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        lines = read_feed_lines(spark, scratch)
+        rows = lines.collect()
+        listing = {r["source_file"]: r["header_line"] for r in read_feed_listing(spark, scratch).collect()}
+        tasks = spark.read.text(scratch, recursiveFileLookup=True).rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert tasks > 10
+    got = {r["line_no"]: (r["reading_ts"], r["air_temp_c"]) for r in rows if r["source_file"] == "long.csv"}
+    assert got == {n + 1: (d, "9" * (n % 40) or None) for n, d in enumerate(days)}
+    short = {r["line_no"]: (r["reading_ts"], r["air_temp_c"]) for r in rows if r["source_file"] == "short.csv"}
+    assert short == {1: ("2023-01-01", "1"), 2: (None, None), 3: ("2023-01-03", "3")}
+    assert listing == {"long.csv": "Timestamp,AT (°C)", "short.csv": "AT (°C),Timestamp"}
