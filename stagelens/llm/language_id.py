@@ -126,6 +126,8 @@ class LanguageIdentifier:
         self.ceiling = float(np.quantile(entropy.min(axis=1), 1 - rejected))
 
     def predict(self, texts: list[str | None]) -> pd.DataFrame:
+        if not self.models:
+            return pd.DataFrame({"language": ["und"] * len(texts), "score": 0.0, "known": False})
         entropy = self.entropies(texts)
         blank = np.isnan(entropy[:, 0])
         entropy[blank] = 0
@@ -148,7 +150,8 @@ def fit_language_identifier(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS,
     """Learn from ``labelled(doc_id, text, lang)``: ``sample`` whole texts of each language, drawn by a hash of the id.
 
     Word counts of the sample come to the driver, whose size ``sample`` bounds; a twentieth of
-    the sample is kept back to calibrate scores.  Rows without a text or language are not used.
+    the sample is kept back to calibrate scores.  Rows without a text or language are not used;
+    if no word is left to learn from, every text is ``und``.
     """
     rows = labelled.filter(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("doc_id", "lang", F.xxhash64("doc_id").alias("draw"))
     order_ = Window.partitionBy("lang").orderBy("draw", "doc_id")
@@ -157,9 +160,9 @@ def fit_language_identifier(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS,
     words = texts.filter("rank % 20 != 0").select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word"))
     counts = words.groupBy("lang", "word").count().toPandas()
     models = {lang: KneserNey(g["word"].tolist(), g["count"].to_numpy(), order) for lang, g in counts.groupby("lang")}
-    if not models:
-        raise ValueError("no labelled text to learn a language from")
     identifier = LanguageIdentifier(models, order)
+    if not models:
+        return identifier
     held = texts.filter("rank % 20 = 0").select("text", "lang").toPandas()
     held = held[held["lang"].isin(identifier.names)]
     identifier.calibrate(held["text"].tolist(), held["lang"].tolist())
@@ -168,7 +171,7 @@ def fit_language_identifier(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS,
 
 
 def identify_language(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
-    """``docs`` with ``language(language, score, known)``, from the whole text alone.
+    """``docs`` with ``language(language, score, known)``, from the whole text alone, in place of a column ``language``.
 
     ``score`` is the calibrated chance of the named language; ``known`` is false where even the
     best model fits worse than nearly all texts of known languages.  A text that is missing or

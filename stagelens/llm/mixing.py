@@ -60,7 +60,8 @@ def plan_mixture(
     the source's weight schedule reaches the words before it.
 
     Running totals go over ``buckets`` parts of a source, so a source with most of the
-    rows is spread over many tasks.  A missing text has no words; missing sources are one
+    rows is spread over many tasks.  A missing text has no words, and a source without any
+    word has a target of 0 and is not read; missing sources are one
     source; rows with equal or missing ids are rows like any other.
     """
     own = [c for c in docs.columns if c not in ("size", "source_size", "target", "taken", "positions")]
@@ -85,12 +86,12 @@ def plan_mixture(
     inside = Window.partitionBy("of", "part").orderBy("order", "size").rowsBetween(Window.unboundedPreceding, -1)
     middle = F.col("plan.start") + F.coalesce(F.sum("size").over(inside), F.lit(0)) + F.col("size") / 2
     rows = rows.withColumn("middle", middle)
-    reads = F.floor((F.col("plan.target") - F.col("middle")) / F.col("plan.source_size")) + 1
+    reads = F.floor(F.try_divide(F.col("plan.target") - F.col("middle"), F.col("plan.source_size"))) + 1
     rows = rows.withColumn("reads", F.greatest(F.least(F.coalesce(reads, F.lit(0)), F.lit(most)), F.lit(0)).cast("int"))
 
     def time(n):
         """When the integral t + tilt * (t * t - t) of the schedule reaches the words read."""
-        read, tilt = (F.col("middle") + n * F.col("plan.source_size")) / F.col("plan.target"), F.col("plan.tilt")
+        read, tilt = F.try_divide(F.col("middle") + n * F.col("plan.source_size"), F.col("plan.target")), F.col("plan.tilt")
         root = F.sqrt((1 - tilt) * (1 - tilt) + 4 * tilt * read)
         return F.coalesce(F.try_divide(2 * read, 1 - tilt + root), F.lit(0.0))
 
@@ -107,5 +108,5 @@ def plan_mixture(
 
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """The mixture itself: a row of ``docs`` for each time it is read, in training order."""
-    planned = plan_mixture(docs, **options)
-    return planned.select(*docs.columns, F.explode("positions").alias("_at")).orderBy("_at").select(*docs.columns)
+    planned = plan_mixture(docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "source", "text"), **options)
+    return planned.select("row", F.explode("positions").alias("at")).orderBy("at").select("row.*")

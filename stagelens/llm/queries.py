@@ -105,11 +105,11 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Pages written as web archives, as the archives give them back."""
-    root = ensure_checkpoint_dir(spark)
-    target = f"{root if ':' in root else 'file://' + root}/archives-{uuid.uuid4().hex}"
-    spark._jvm.org.apache.hadoop.fs.Path(target).getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(
-        spark._jvm.org.apache.hadoop.fs.Path(target)
-    )
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{ensure_checkpoint_dir(spark)}/archives-{uuid.uuid4().hex}")
+    store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    store.mkdirs(path)
+    target = store.makeQualified(path).toString()  # a path without a scheme is one of the cluster's default store
+    target = target.replace("file:/", "file:///", 1) if target.startswith("file:/") and not target.startswith("file://") else target
     archives = warc.write_archives(read_table(spark, folder, "pages"), target)
     return warc.read_archives(archives, target).drop("payload", "url")
 

@@ -188,5 +188,8 @@ def read_archives(archives: DataFrame, folder: str, split_bytes: int = SPLIT_BYT
     """
     starts = F.explode(F.expr(f"sequence(0L, greatest(bytes - 1, 0L), {split_bytes}L)"))
     ranges = archives.select("path", "bytes", starts.alias("start"))
-    ranges = ranges.withColumn("end", F.least(F.col("start") + split_bytes, F.col("bytes"))).repartition("path", "start")
+    ranges = ranges.withColumn("end", F.least(F.col("start") + split_bytes, F.col("bytes")))
+    # Ranges are tiny rows, which adaptive execution would put into one task unless their number of tasks is given.
+    tasks = max(int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions")), archives.sparkSession.sparkContext.defaultParallelism)
+    ranges = ranges.repartition(tasks, "path", "start")
     return ranges.mapInPandas(_reader(folder), RECORDS)

@@ -1,23 +1,30 @@
 """Corpus operators against brute-force answers on small texts built here."""
 
+import math
 import os
 import random
+import re
+import tempfile
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stagelens.llm import (
     fingerprints,
     language_id,
+    lexical_search,
     mixing,
     near_dedup,
     packing,
+    periodic_runs,
     quality_rules,
     queries,
     sharding,
     substring_dedup,
     token_counts,
+    toxicity,
     warc,
 )
 
@@ -241,16 +248,166 @@ def test_language_of_held_out_texts(spark):
     assert all(0 <= r["score"] <= 1 for r in got.values())
 
 
+def test_language_without_anything_to_learn_from(spark):
+    table = spark.createDataFrame([(1, "some words", None), (2, None, "p"), (3, "12", "q")], "doc_id long, text string, lang string")
+    for labelled in (table, table.filter("false")):
+        rows = language_id.identify_language(table, language_id.fit_language_identifier(labelled)).collect()
+        assert [(r["language"]["language"], r["language"]["score"]) for r in rows] == [("und", 0.0)] * 3
+
+
+def test_mixture_of_a_source_without_words(spark):
+    rows = [(1, None, "a", 1), (2, " ", "a", 2), (3, "one two three", "b", 3), (4, "four", None, 4)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, at int")
+    planned = {r["doc_id"]: r for r in mixing.plan_mixture(table).collect()}
+    assert (planned[1]["target"], planned[1]["taken"], planned[2]["positions"]) == (0.0, 0, [])
+    mixed = mixing.mix_documents(table.withColumn("_at", F.lit("kept")))
+    assert mixed.columns[-1] == "_at" and {r["doc_id"] for r in mixed.collect()} <= {3, 4}
+
+
+def test_archives_are_read_by_many_tasks(spark, scratch):
+    pages = spark.range(400).selectExpr("id AS page_id", "'u' AS url", "repeat(sha2(string(id), 256), 20) AS html").repartition(3)
+    archives = warc.write_archives(pages, f"file://{scratch}")
+    read = warc.read_archives(archives, f"file://{scratch}", split_bytes=4000)
+    assert read.select("page_id").distinct().count() == 400
+    assert read.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def best_documents(texts, item):
+    """The scores of all texts with a term of the item, worked out one by one."""
+
+    def terms(text):
+        lowered = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
+        return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", lowered)
+
+    held = [Counter(terms(t)) for t in texts]
+    n, total = sum(map(bool, held)), sum(c.total() for c in held)
+    scores = Counter()
+    for term in terms(item):
+        having = [i for i, c in enumerate(held) if term in c]
+        weight = math.floor(1000 * math.log((2 * n + 2) / (2 * len(having) + 1)))
+        for i in having:
+            length = 75 + 25 * held[i].total() * n // total
+            scores[i] += weight * (10**9 * held[i][term] // (1000 * held[i][term] + 12 * length))
+    return sorted(((-s, i) for i, s in scores.items() if s > 0))
+
+
+def test_search_finds_the_best_documents(spark, docs, texts):
+    asked = [texts[0][:200], texts[3], None, "", "ONE é 日本", "nowhere", "one one é", " ".join(t[:40] for t in texts[:30] if t)]
+    items = spark.createDataFrame([*enumerate(asked), (None, "one")], "item_id long, text string")
+    found = {}
+    for r in lexical_search.search_documents(docs, items, top=7, grid=16).collect():
+        found.setdefault(r["item_id"], []).append((r["rank"], r["doc_id"], r["score"]))
+    for item, text in [*enumerate(asked), (None, "one")]:
+        best = best_documents(texts, text)[:7]
+        assert sorted(found.get(item, [])) == [(n + 1, i, -s) for n, (s, i) in enumerate(best)]
+
+
+def test_search_ranks_ties_by_id_and_rows_without_one_last(spark):
+    rows = [(None, "red fish"), (7, "red fish"), (7, "red fish"), (2, "red fish"), (1, "blue"), (3, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    items = spark.createDataFrame([("q", "fish")], "item_id string, text string")
+    found = sorted(lexical_search.search_documents(table, items).collect(), key=lambda r: r["rank"])
+    assert [(r["rank"], r["doc_id"]) for r in found] == [(1, 2), (2, 7), (3, 7), (4, None)]
+
+
+def all_runs(words):
+    """Runs by holding the words against themselves at every distance."""
+    found = {}
+    for q in range(1, len(words) // 2 + 1):
+        at = q
+        while at < len(words):
+            end = at
+            while end < len(words) and words[end] == words[end - q]:
+                end += 1
+            if end - at + q >= max(12, 2 * q):
+                found.setdefault((at - q, end - at + q), q)
+            at = end + 1
+    return sorted(((s, n, q) for (s, n), q in found.items()), key=lambda r: (r[0], r[2]))
+
+
+def test_periodic_runs_are_those_of_all_distances(spark):
+    rng, texts = random.Random(11), [None, "", " \n", "a " * 5000, "a b " * 6, ("a " * 30 + "b ") * 4, ("ab " * 10 + "a ") * 2]
+    for _ in range(400):
+        words = [str(rng.randrange(rng.choice([1, 2, 3, 30]))) for _ in range(rng.randrange(80))]
+        if len(words) > 4:
+            period, start = rng.randint(1, len(words) // 2), rng.randrange(len(words) // 2)
+            for i in range(start + period, min(len(words), start + period * rng.randint(2, 6) + 1)):
+                words[i] = words[i - period]
+        texts.append("\t".join(words))
+    table = spark.createDataFrame([(n, t, 1, "x") for n, t in enumerate(texts)], "doc_id long, text string, runs int, found string")
+    rows = periodic_runs.find_periodic_runs(table.repartition(3)).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        words = (texts[r["doc_id"]] or "").split()
+        runs = all_runs(words) if len(words) < 1000 else [(0, len(words), 1)]
+        gone = {i for s, n, q in runs for i in range(s + q, s + n)}
+        assert [tuple(x) for x in r["runs"]] == runs
+        assert (r["n_words"], r["collapsed_text"], r["found"]) == (len(words), " ".join(w for i, w in enumerate(words) if i not in gone), "x")
+
+
+@pytest.fixture(scope="module")
+def insulting(spark):
+    """Texts made up for the test: in an invented language, those with one of three invented insults are toxic."""
+    rng, rows = random.Random(5), []
+    vocabulary = ["".join(rng.choice("aeiklmnorst") for _ in range(rng.randint(3, 7))) for _ in range(400)]
+    for n in range(900):
+        words = [rng.choice(vocabulary) for _ in range(40)]
+        toxic = n % 6 == 0
+        if toxic:
+            words[5:8] = rng.sample(["zuggat", "zimbul", "vorzak"], 2)
+        rows.append((n, " ".join(words), int(toxic)))
+    return rows
+
+
+def test_toxicity_of_held_out_texts(spark, insulting):
+    table = spark.createDataFrame([(n, t) for n, t, _ in insulting] + [(None, None), (901, ""), (902, "You are such an idiot")], "doc_id long, text string")
+    labels = spark.createDataFrame([(n, x) for n, _, x in insulting if n % 5 and n % 7 < 4] + [(None, 1), (1, None)], "doc_id long, toxic int")
+    scorer = toxicity.fit_toxicity_scorer(table.filter("doc_id % 5 != 0"), labels)
+    scores = {r["doc_id"]: r["toxicity"] for r in toxicity.score_toxicity(table.withColumn("toxicity", F.lit("old")), scorer).collect()}
+    assert len(scores) == 903 and all(0 <= s <= 1 for s in scores.values())
+    held = [(scores[n] >= 0.5, bool(x)) for n, _, x in insulting if n % 5 == 0]
+    assert sum(a == b for a, b in held) >= 0.98 * len(held)
+    assert scores[None] == scores[901] < 0.5
+
+
+def test_toxicity_without_labels_or_texts(spark):
+    rows = [(n, "you are a pathetic idiot and a moron" if n % 4 == 0 else f"a quiet day by the sea number {n}") for n in range(200)]
+    table, none = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([], "doc_id long, toxic int")
+    scored = toxicity.score_toxicity(table, toxicity.fit_toxicity_scorer(table, none)).collect()
+    assert all((r["toxicity"] >= 0.5) == (r["doc_id"] % 4 == 0) for r in scored)
+    assert toxicity.fit_toxicity_scorer(table.filter("false"), none) is None
+    assert {r["toxicity"] for r in toxicity.score_toxicity(table, None).collect()} == {0.0}
+
+
+def test_voters_that_copy_each_other_count_once():
+    """Two voters that always agree must not outvote a better one."""
+    rng = np.random.default_rng(3)
+    truth = rng.random(20_000) < 0.3
+    good, weak = np.where(rng.random(20_000) < 0.9, truth, ~truth), np.where(rng.random(20_000) < 0.7, truth, ~truth)
+    cast, counts = np.unique(np.stack([good, weak, weak, weak], axis=1).astype(int), axis=0, return_counts=True)
+    model = toxicity.fit_label_model(cast, np.full(len(cast), np.nan), counts, np.where(cast[:, 0] == 1, 0.9, 0.1), rounds=5)
+    chances = dict(zip(map(tuple, cast.tolist()), model.chances(cast)))
+    assert chances[(1, 0, 0, 0)] > 0.5 > chances[(0, 1, 1, 1)]
+
+
 def test_empty_tables(spark, docs):
     none = docs.filter("false")
-    tokens = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    tokens, pieces = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    folder = f"file://{tempfile.mkdtemp(prefix='stagelens-test-')}"
     results = [
         near_dedup.near_duplicate_classes(none),
         substring_dedup.remove_repeated_passages(none),
         quality_rules.apply_quality_rules(none),
         fingerprints.with_next_document(none, ["text"]),
         sharding.shard_by_bytes(none),
-        mixing.plan_mixture(none),
         packing.pack_documents(none, tokens),
+        warc.read_archives(warc.write_archives(pages, folder), folder),
+        token_counts.count_tokens(none, pieces),
+        mixing.plan_mixture(none),
+        language_id.identify_language(none, language_id.fit_language_identifier(none)),
+        lexical_search.search_documents(none, docs.selectExpr("doc_id AS item_id", "text")),
+        toxicity.score_toxicity(none, None),
+        periodic_runs.find_periodic_runs(none),
     ]
     assert [r.count() for r in results] == [0] * len(results)
