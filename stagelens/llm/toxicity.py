@@ -16,6 +16,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stagelens.llm.near_dedup import drop_near_duplicates
+from stagelens.session import ensure_checkpoint_dir
+
 # Common insults and expressions of contempt in English, German, French and Spanish.
 LEXICONS = (
     "idiot idiots moron morons stupid dumb fool fools imbecile clown clowns",
@@ -41,20 +44,19 @@ def distinct_words(text: Column) -> Column:
 
 
 def telling_words(labelled: DataFrame) -> list[str]:
-    """Words of ``labelled(words, toxic)`` most of whose texts are toxic, in more texts than chance explains.
+    """Words of ``labelled(doc_id, text, toxic)`` most of whose texts are toxic, in more texts than chance explains.
 
     The bound on that chance (Chernoff) is set so low that less than one word is expected to pass
-    without a reason, however many words there are.  A text and its near copies would all hold
-    the same chance words, so texts with the same least hash of a longer word count once.
+    without a reason, however many words there are.  Near copies would all hold the same chance
+    words, so one text of each group of them counts.
     """
-    longer = F.filter("words", lambda w: F.length(w) > STEM)
-    kin = F.coalesce(F.array_min(F.transform(longer, lambda w: F.xxhash64(w))), F.xxhash64("words"))
-    labelled = labelled.groupBy(kin.alias("kin")).agg(F.min(F.struct("toxic", "words")).alias("one")).select("one.*")
+    labelled = drop_near_duplicates(labelled.checkpoint(), threshold=0.5, rows=3)
+    labelled = labelled.select("toxic", distinct_words(F.col("text")).alias("words")).checkpoint()
     n, toxic = labelled.agg(F.count(F.lit(1)), F.sum("toxic")).first()
     if not toxic or toxic == n:
         return []
     held = labelled.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.avg("toxic").alias("share"))
-    held = held.filter("n > 1")
+    held = held.filter("n > 1").checkpoint()
     share, usual = F.col("share"), toxic / n
     other = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - usual))).otherwise(0.0)
     surprise = F.col("n") * (share * F.log(share / usual) + other)
@@ -139,17 +141,26 @@ def fit_toxicity_scorer(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE
     """A classifier learnt from ``docs(doc_id, text)`` and ``labels(doc_id, toxic)``, of which any part may be missing.
 
     Besides the lists and patterns of this module, words that labelled toxic texts hold far more
-    often than others vote, in ``LEARNT_VOTERS`` groups.  The label model counts the votes on
-    all of ``docs``; at most 2 to the power of the number of voters rows come to the driver.
-    The classifier is then fitted on whole texts of about ``sample`` documents, drawn by a hash
-    of the text.  Without any text there is nothing to learn and the result is None.
+    often than others vote, in ``LEARNT_VOTERS`` groups; they are learnt from about ``sample``
+    labelled texts.  The label model counts the votes on all of ``docs``; at most 2 to the power of
+    the number of voters rows come to the driver.  The classifier is then fitted on about ``sample``
+    whole texts, labelled or not.  Both samples are drawn by a hash of the id.  Without any text
+    there is nothing to learn and the result is None.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     labels = labels.filter(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").cast("double").alias("toxic"))
-    rows = docs.filter(F.col("text").isNotNull()).select("doc_id", "text", distinct_words(F.col("text")).alias("words")).join(labels, "doc_id", "left")
-    learnt = telling_words(rows.filter(F.col("toxic").isNotNull()))
+    docs = docs.filter(F.col("text").isNotNull()).select("doc_id", "text")
+
+    def drawn(rows: DataFrame, total: int) -> DataFrame:
+        """About ``sample`` of ``total`` rows."""
+        draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
+        return rows.filter(draw < int(min(sample / max(total, 1), 1.0) * (1 << 30)))
+
+    learnt = telling_words(drawn(docs, labels.count()).join(labels, "doc_id"))
     lexicons = [x.split() for x in LEXICONS] + [learnt[i::LEARNT_VOTERS] for i in range(min(LEARNT_VOTERS, len(learnt)))]
-    rows = rows.withColumn("votes", votes(F.col("text"), F.col("words"), lexicons))
-    seen = rows.groupBy("votes", "toxic").count().toPandas()
+    docs = docs.withColumn("words", distinct_words(F.col("text")))
+    cast_votes = votes(F.col("text"), F.col("words"), lexicons).alias("votes")
+    seen = docs.select("doc_id", cast_votes).join(labels, "doc_id", "left").groupBy("votes", "toxic").count().toPandas()
     if seen.empty:
         return None
     cast = seen["votes"].to_numpy()[:, None] >> np.arange(len(lexicons) + len(PATTERNS)) & 1
@@ -157,15 +168,14 @@ def fit_toxicity_scorer(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE
     model = fit_label_model(cast, known, counts, np.where(cast[:, : len(lexicons)].any(axis=1), 0.9, 0.05))
     seen["chance"] = np.where(np.isnan(known), model.chances(cast), known)
 
-    share = min(sample / counts.sum(), 1.0)
-    drawn = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    rows = drawn(docs, int(counts.sum())).select("doc_id", cast_votes, _features(F.col("words")).alias("terms")).join(labels, "doc_id", "left")
     chances = docs.sparkSession.createDataFrame(seen[["votes", "toxic", "chance"]].astype(object).where(seen.notna(), None), "votes int, toxic double, chance double")
     same = (F.col("d.votes") == F.col("c.votes")) & F.col("d.toxic").eqNullSafe(F.col("c.toxic"))
-    drawn = drawn.select("votes", "toxic", _features(F.col("words")).alias("terms")).alias("d").join(F.broadcast(chances.alias("c")), same)
+    rows = rows.alias("d").join(F.broadcast(chances.alias("c")), same)
     sides = F.array(F.struct(F.lit(1.0).alias("label"), F.col("chance").alias("weight")), F.struct(F.lit(0.0).alias("label"), (1 - F.col("chance")).alias("weight")))
-    drawn = drawn.select("terms", F.inline(sides)).filter("weight > 0.001")
-    counted = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES).transform(drawn)
-    learner = LogisticRegression(weightCol="weight", regParam=0.0005, elasticNetParam=1.0, maxIter=60)
+    rows = rows.select("terms", F.inline(sides)).filter("weight > 0.001")
+    counted = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES).transform(rows)
+    learner = LogisticRegression(weightCol="weight", regParam=0.0005, elasticNetParam=1.0, maxIter=40)
     return learner.fit(counted.select("features", "label", "weight"))
 
 
@@ -178,7 +188,7 @@ def score_toxicity(docs: DataFrame, scorer: LogisticRegressionModel | None) -> D
     own = [c for c in docs.columns if c != "toxicity"]
     if scorer is None:
         return docs.select(*own, F.lit(0.0).alias("toxicity"))
-    rows = docs.select(F.struct(*own).alias("row"), _features(distinct_words(F.col("text"))).alias("terms"))
+    rows = docs.select(F.struct(*own).alias("row"), distinct_words(F.col("text")).alias("words")).select("row", _features(F.col("words")).alias("terms"))
     counted = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES).transform(rows)
     scored = scorer.transform(counted.select("row", "features"))
     return scored.select(*[F.col("row").getField(c).alias(c) for c in own], vector_to_array("probability")[1].alias("toxicity"))
