@@ -158,8 +158,10 @@ def fit_toxicity_scorer(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE
 
     learnt = telling_words(drawn(docs, labels.count()).join(labels, "doc_id"))
     lexicons = [x.split() for x in LEXICONS] + [learnt[i::LEARNT_VOTERS] for i in range(min(LEARNT_VOTERS, len(learnt)))]
+    listed = sorted({w for x in lexicons for w in x})
     docs = docs.withColumn("words", distinct_words(F.col("text")))
-    cast_votes = votes(F.col("text"), F.col("words"), lexicons).alias("votes")
+    docs = docs.withColumn("listed", F.filter("words", lambda w: w.isin(listed)))  # few words, for all lists to look at
+    cast_votes = votes(F.col("text"), F.col("listed"), lexicons).alias("votes")
     seen = docs.select("doc_id", cast_votes).join(labels, "doc_id", "left").groupBy("votes", "toxic").count().toPandas()
     if seen.empty:
         return None
