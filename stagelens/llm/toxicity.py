@@ -34,7 +34,7 @@ PATTERNS = (
 )
 LEARNT_VOTERS = 8
 SAMPLE_DOCUMENTS = 20_000
-FEATURES = 1 << 18
+FEATURES = 1 << 16
 STEM = 5
 
 
