@@ -144,7 +144,8 @@ def fit_toxicity_scorer(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE
     often than others vote, in ``LEARNT_VOTERS`` groups; they are learnt from about ``sample``
     labelled texts.  The label model counts the votes on all of ``docs``; at most 2 to the power of
     the number of voters rows come to the driver.  The classifier is then fitted on about ``sample``
-    whole texts, labelled or not.  Both samples are drawn by a hash of the id.  Without any text
+    whole texts, labelled or not; toxic texts weigh as much as all others, or the telling words of
+    rarer languages would be lost.  Both samples are drawn by a hash of the id.  Without any text
     there is nothing to learn and the result is None.
     """
     ensure_checkpoint_dir(docs.sparkSession)
@@ -169,6 +170,8 @@ def fit_toxicity_scorer(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE
     known, counts = seen["toxic"].to_numpy(float), seen["count"].to_numpy()
     model = fit_label_model(cast, known, counts, np.where(cast[:, : len(lexicons)].any(axis=1), 0.9, 0.05))
     seen["chance"] = np.where(np.isnan(known), model.chances(cast), known)
+    toxic = float((seen["chance"] * counts).sum())
+    balance = (counts.sum() - toxic) / max(toxic, 1.0)
 
     rows = drawn(docs, int(counts.sum())).select("doc_id", cast_votes, _features(F.col("words")).alias("terms")).join(labels, "doc_id", "left")
     chances = docs.sparkSession.createDataFrame(seen[["votes", "toxic", "chance"]].astype(object).where(seen.notna(), None), "votes int, toxic double, chance double")
@@ -176,6 +179,7 @@ def fit_toxicity_scorer(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE
     rows = rows.alias("d").join(F.broadcast(chances.alias("c")), same)
     sides = F.array(F.struct(F.lit(1.0).alias("label"), F.col("chance").alias("weight")), F.struct(F.lit(0.0).alias("label"), (1 - F.col("chance")).alias("weight")))
     rows = rows.select("terms", F.inline(sides)).filter("weight > 0.001")
+    rows = rows.withColumn("weight", F.when(F.col("label") == 1, F.col("weight") * balance).otherwise(F.col("weight")))
     counted = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES).transform(rows)
     learner = LogisticRegression(weightCol="weight", regParam=0.0005, elasticNetParam=1.0, maxIter=40)
     return learner.fit(counted.select("features", "label", "weight"))
