@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagelens.llm.components import connected_components
@@ -133,9 +133,12 @@ def similar_links(sets: list[np.ndarray], threshold: float) -> list[tuple[int, i
     return links
 
 
-def near_duplicate_classes(
-    docs: DataFrame, threshold: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS, block_shingles: int = BLOCK_SHINGLES
-) -> DataFrame:
+def _text_number(text: Column) -> Column:
+    """A number that stands for a text none of whose documents has an id."""
+    return F.xxhash64(F.md5(text))
+
+
+def near_duplicate_classes(docs: DataFrame, **options) -> DataFrame:
     """``(doc_id, class_id)``: documents linked by similar texts share a class, named by its least id.
 
     Similarity is the weighted Jaccard similarity of five-word shingles, and a chain
@@ -145,17 +148,37 @@ def near_duplicate_classes(
     blocks of about ``block_shingles`` shingles when they are many.
 
     Rows with the same id count as one document.  A missing text, or one without
-    words, is like no other text, but equal texts without words share a class.  Rows
-    without an id are left out.
+    words, is like no other text, but equal texts without words share a class.  Each row
+    without an id is a document of its own; its class is null if nothing in it has an id.
+    """
+    return _document_classes(*_text_classes(docs, **options))
+
+
+def _document_classes(documents: DataFrame, texts: DataFrame) -> DataFrame:
+    classes = documents.join(texts, "digest").groupBy("doc_id", F.when(F.col("doc_id").isNull(), F.col("row")).alias("row"))
+    return classes.agg(F.min("class_id").alias("class_id")).drop("row")
+
+
+def _text_classes(
+    docs: DataFrame, threshold: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS, block_shingles: int = BLOCK_SHINGLES
+) -> tuple[DataFrame, DataFrame]:
+    """``(doc_id, row, digest)`` of each row, and ``(digest, node, component, class_id)`` of each different text.
+
+    A text is a node, named by its least id or else by its number; so is a component of linked
+    texts.  ``class_id`` is the least id in the component.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
-    docs = docs.select(F.col("doc_id"), F.col("text")).filter(F.col("doc_id").isNotNull())
+    docs = docs.select(F.col("doc_id"), F.col("text"))
     sketch = F.pandas_udf(_sketcher(bands, rows), "array<long>")
-    digest = F.coalesce(F.unhex(F.md5("text")), F.encode(F.concat(F.lit("no text "), F.col("doc_id")), "utf-8"))
-    sketched = docs.select("doc_id", digest.alias("digest"), sketch("text").alias("keys")).checkpoint()
-    distinct = sketched.groupBy("digest").agg(F.min(F.struct("doc_id", "keys")).alias("first"))
-    distinct = distinct.select("digest", F.col("first.doc_id").alias("node"), F.col("first.keys").alias("keys"))
+    alone = F.concat(F.lit("no text "), F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("in row "), F.col("row"))))
+    digest = F.coalesce(F.unhex(F.md5("text")), F.encode(alone, "utf-8"))
+    numbered = docs.withColumn("row", F.monotonically_increasing_id())
+    sketched = numbered.select("doc_id", "row", digest.alias("digest"), sketch("text").alias("keys")).checkpoint()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "keys"))
+    distinct = sketched.groupBy("digest").agg(first.alias("first")).select("digest", "first.doc_id", "first.keys")
+    # The digest holds the bytes of the checksum that the number is made of.
+    distinct = distinct.withColumn("node", F.coalesce("doc_id", F.xxhash64(F.lower(F.hex("digest")))))
 
     members = distinct.select("node", F.explode("keys").alias("key"))
     heads = members.groupBy("key").agg(F.min("node").alias("head"), F.max("node").alias("last"))
@@ -163,7 +186,10 @@ def near_duplicate_classes(
     loose = connected_components(members.join(heads, "key").select(F.col("node").alias("a"), F.col("head").alias("b")))
 
     shingles = F.pandas_udf(_shingle_arrays, "array<long>")
-    texts = docs.join(loose, docs["doc_id"] == loose["node"]).select("node", "component", shingles("text").alias("shingles"))
+    unnamed = docs.filter("doc_id IS NULL AND text IS NOT NULL").select("text").distinct()
+    texts = docs.filter("doc_id IS NOT NULL").select(F.col("doc_id").alias("node"), "text")
+    texts = texts.unionByName(unnamed.select(_text_number(F.col("text")).alias("node"), "text"))
+    texts = texts.join(loose, "node").select("node", "component", shingles("text").alias("shingles"))
     texts = texts.checkpoint()
     parts = texts.groupBy("component").agg(F.ceil(F.sum(F.size("shingles")) / block_shingles).cast("int").alias("parts"))
     # Two blocks of a large group meet in one task each, so every pair of texts meets.
@@ -173,16 +199,22 @@ def near_duplicate_classes(
     links = blocks.groupBy("component", "i", "j").applyInPandas(_linker(threshold), "a long, b long")
     classes = connected_components(links)
 
-    named = distinct.select("digest", "node").join(classes, "node", "left")
-    named = named.select("digest", F.coalesce("component", "node").alias("class_id"))
-    return sketched.select("doc_id", "digest").join(named, "digest").groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
+    linked = distinct.select("digest", "doc_id", "node").join(classes, "node", "left")
+    linked = linked.withColumn("component", F.coalesce("component", "node"))
+    names = linked.groupBy("component").agg(F.min("doc_id").alias("class_id"))
+    return sketched.drop("keys"), linked.drop("doc_id").join(names, "component")
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` whose document gives its class its name, so one document of each class.
 
-    Rows without an id stay.  All columns are kept.
+    Of a class without any id one row stays, and so do all rows with neither id nor text.  All
+    columns are kept.
     """
-    classes = near_duplicate_classes(docs, **options)
-    dropped = classes.filter(F.col("class_id") != F.col("doc_id")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    documents, texts = _text_classes(docs, **options)
+    dropped = _document_classes(documents, texts).filter(F.col("class_id") != F.col("doc_id")).select("doc_id")
+    stay = docs.filter("doc_id IS NOT NULL OR text IS NULL").join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    unnamed = docs.filter("doc_id IS NULL AND text IS NOT NULL")
+    unnamed = unnamed.select(F.struct(*docs.columns).alias("row"), _text_number(F.col("text")).alias("node")).dropDuplicates(["node"])
+    leading = texts.filter("class_id IS NULL AND node = component").select("node")
+    return stay.union(unnamed.join(leading, "node", "left_semi").select("row.*"))
