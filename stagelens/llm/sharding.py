@@ -11,6 +11,7 @@ from stagelens.session import ensure_checkpoint_dir
 
 SHARDS = 16
 TOLERANCE = 0.005
+GROUP_TOLERANCE = 0.05
 PROBES = 8
 
 _ROW_BITS = 24
@@ -32,32 +33,49 @@ def _cell_of(cuts: np.ndarray):
     return F.pandas_udf(lambda keys: pd.Series(np.searchsorted(cuts, keys.to_numpy(), side="right")), "int")
 
 
-def find_splitters(keys: DataFrame, cells: int, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
-    """Boundaries that cut ``keys(key, size)`` into ``cells`` of nearly equal total size, and the rows below each.
+def _nearest(known: dict[int, tuple[int, int]], aim: float) -> tuple[int, float, set[int]]:
+    """The known key with bytes below it nearest to ``aim``, how far off they are, and keys to try for a nearer one."""
+    points = sorted(known)
+    below = np.array([known[p][0] for p in points], float)
+    near = int(np.abs(below - aim).argmin())
+    at = min(max(int(np.searchsorted(below, aim, side="right")) - 1, 0), len(points) - 2)
+    low, high = points[at], points[at + 1]
+    share = (aim - below[at]) / max(below[at + 1] - below[at], 1)
+    steps = {low + (high - low) * i // PROBES for i in range(1, PROBES)} | {low + int((high - low) * share)}
+    return points[near], abs(below[near] - aim), {s for s in steps if low < s < high}
+
+
+def find_splitters(keys: DataFrame, shards: int, cells: int, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
+    """Boundaries that cut ``keys(key, size)`` into ``shards`` of ``cells`` each, and the rows below each boundary.
 
     Every round counts the exact bytes and rows below a few probes for each boundary and
     narrows the range it lies in, until the bytes below differ from the aim by at most
-    ``tolerance`` of a cell.  Probes fall between groups of equal texts as long as that
-    can do.  Only the counts, a few for each boundary, come to the driver.
+    ``tolerance`` of a shard, or of a cell inside one.  A boundary of shards falls between
+    two groups of equal texts unless that puts it off by more than ``GROUP_TOLERANCE`` of a
+    shard.  Only the counts, a few for each boundary, come to the driver.
     """
     rows, total = keys.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
-    aims = [total * i / cells for i in range(1, cells)]
-    known = {-(2**63): (0, 0), 2**63 - 1: (total, rows)}  # key: bytes and rows below it
-    best = {}
+    ends = {-(2**63): (0, 0), 2**63 - 1: (total, rows)}
+    known = dict(ends)  # key: bytes and rows below it
+    best = [0] * (shards * cells - 1)
     while True:
-        probes, points = set(), sorted(known)
-        below = np.array([known[p][0] for p in points], float)
-        for aim in aims:
-            near = int(np.abs(below - aim).argmin())
-            best[aim] = points[near]
-            if abs(below[near] - aim) <= tolerance * total / cells:
-                continue
-            at = min(max(int(np.searchsorted(below, aim, side="right")) - 1, 0), len(points) - 2)
-            low, high = points[at], points[at + 1]
-            share = (aim - below[at]) / max(below[at + 1] - below[at], 1)
-            steps = {low + (high - low) * i // PROBES for i in range(1, PROBES)} | {low + int((high - low) * share)}
-            whole = {s >> _ROW_BITS << _ROW_BITS for s in steps}
-            probes |= {s for s in (whole if any(low < w < high for w in whole) else steps) if low < s < high}
+        probes = set()
+        between = ends | {k: v for k, v in known.items() if not k & ((1 << _ROW_BITS) - 1)}
+        for number in range(1, shards * cells):
+            aim, unit = total * number / (shards * cells), total / shards
+            if number % cells == 0:
+                best[number - 1], off, steps = _nearest(between, aim)
+                steps = {s >> _ROW_BITS << _ROW_BITS for s in steps} - set(between)
+                if off > tolerance * unit and steps:
+                    probes |= steps
+                    continue
+                if off <= GROUP_TOLERANCE * unit:
+                    continue
+            else:
+                unit /= cells
+            best[number - 1], off, steps = _nearest(known, aim)
+            if off > tolerance * unit:
+                probes |= steps
         if not probes:
             break
         cuts = np.array(sorted(probes), np.int64)
@@ -66,16 +84,18 @@ def find_splitters(keys: DataFrame, cells: int, tolerance: float) -> tuple[np.nd
         for cell, size, n in counted.collect():
             sizes[cell] = size, n
         known |= {int(c): (int(s), int(n)) for c, (s, n) in zip(cuts, np.cumsum(sizes, axis=0))}
-    splitters = [best[aim] for aim in aims]
-    return np.array(splitters, np.int64), np.array([known[s][1] for s in splitters], np.int64)
+    borders = [-(2**63), *best[cells - 1 :: cells], 2**63 - 1]
+    for at in range(len(best)):  # boundaries of cells stay inside their shard
+        best[at] = min(max(best[at], borders[(at + 1) // cells]), borders[-(-(at + 1) // cells)])
+    return np.array(best, np.int64), np.array([known[s][1] for s in best], np.int64)
 
 
 def shard_by_bytes(docs: DataFrame, shards: int = SHARDS, tolerance: float = TOLERANCE, cells: int | None = None) -> DataFrame:
     """``docs`` with ``size``, ``shard`` (from 0) and ``slot`` (gapless from 0 in a shard).
 
     A document's size is the UTF-8 bytes of its text plus one.  Shards differ by about
-    ``tolerance`` of their size, or by one document.  Equal texts stand next to each
-    other, and in one shard unless they are too many for that.  A shard is sorted in
+    ``tolerance`` of their size, or by one document or group of equal texts.  Equal texts
+    stand next to each other, and in one shard unless they take over a tenth of it.  A shard is sorted in
     ``cells`` ranges, so that no task holds a whole shard.  Missing texts count as empty;
     rows with equal or missing ids are rows like any other.
     """
@@ -84,7 +104,7 @@ def shard_by_bytes(docs: DataFrame, shards: int = SHARDS, tolerance: float = TOL
     cells = cells or max(1, -(-2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // shards))
     key, size = sort_key(F.col("text"), F.col("doc_id")), text_bytes(F.col("text"))
     keys = docs.select(key.alias("key"), size.alias("size")).checkpoint()
-    splitters, below = find_splitters(keys, shards * cells, tolerance)
+    splitters, below = find_splitters(keys, shards, cells, tolerance)
     starts = np.concatenate([[0], below])
 
     rows = docs.select(F.struct(*own).alias("_row"), key.alias("_key"), size.alias("size"))
