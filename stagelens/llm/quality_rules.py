@@ -11,14 +11,24 @@ from pyspark.sql import functions as F
 SPACE = r"[\x20\x09-\x0D]+"
 WINDOW_WORDS = 8
 
-# Frequent function words of English, German, French and Spanish.
+# Frequent function words of English, German, French, Spanish, Italian, Portuguese, Dutch, Polish and Russian.
 STOP_WORDS = (
     "the of and to in is that it was for on are with as at by from or an be this have not "
     "der die das und ist nicht ein eine von mit den im zu auf für "
     "le la les et est un une des du que dans pour en au "
-    "el los las y es una del por con para se lo"
+    "el los las y es una del por con para se lo "
+    "il di che è un per non sono della gli "
+    "o os e do da em um uma não com "
+    "het een van en dat niet zijn op te "
+    "w i na z się nie jest do że "
+    "и в не на что с он как это по из к но"
 ).split()
 
+# Letters of other scripts than Latin and Cyrillic, for which there are no function words here.
+OTHER_SCRIPTS = r"[\u0370-\u03FF\u0530-\u1DFF\u3040-\uD7AF]"
+# Letters of scripts written without spaces: Thai, Lao, Burmese, Khmer, Japanese, Chinese.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF]"
+
 # (measure, least, most); None leaves a side open.  A document is kept if all hold.
 RULES = (
     ("n_words", 20, None),
@@ -73,17 +83,24 @@ def text_measures(text: Column, words: Column, lines: Column, windows: Column) -
         F.size(lines).cast("long").alias("n_lines"),
         repeated_words(windows).cast("long").alias("n_repeat_words"),
         F.size(F.filter(words, lambda w: w.isin(STOP_WORDS + [w.capitalize() for w in STOP_WORDS]))).cast("long").alias("n_stop_words"),
+        F.regexp_count(text, F.lit(OTHER_SCRIPTS)).cast("long").alias("n_other_script"),
+        F.regexp_count(text, F.lit(UNSPACED)).cast("long").alias("n_unspaced"),
     ]
 
 
 def measured_ratios() -> dict[str, Column]:
-    """The measures that rules may name, from the counts of :func:`text_measures`."""
-    words, chars = F.greatest("n_words", F.lit(1)), F.greatest("word_chars", F.lit(1))
+    """The measures that rules may name, from the counts of :func:`text_measures`.
+
+    In scripts without spaces two letters count as a word.  A text mostly in a script without
+    function words here has no ``stop_word_ratio``, so no rule about it is broken.
+    """
+    length = F.greatest("n_words", F.floor(F.col("n_unspaced") / 2))
+    words, chars = F.greatest(length, F.lit(1)), F.greatest("word_chars", F.lit(1))
     return {
-        "n_words": F.col("n_words"),
+        "n_words": length,
         "mean_word_chars": F.col("word_chars") / words,
         "symbol_ratio": F.col("n_symbols") / chars,
-        "stop_word_ratio": F.col("n_stop_words") / words,
+        "stop_word_ratio": F.when(2 * F.col("n_other_script") <= chars, F.col("n_stop_words") / words),
         "dup_line_ratio": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
         "repeat_word_ratio": F.col("n_repeat_words") / words,
     }
@@ -119,7 +136,7 @@ def apply_quality_rules(docs: DataFrame, rules: Sequence[tuple[str, float | None
     return measured.withColumn("kept", F.size("broken_rules") == 0)
 
 
-_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_lines", "n_repeat_words", "n_stop_words")
+_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_lines", "n_repeat_words", "n_stop_words", "n_other_script", "n_unspaced")
 
 
 def keep_good_documents(docs: DataFrame, rules: Sequence[tuple[str, float | None, float | None]] = RULES) -> DataFrame:

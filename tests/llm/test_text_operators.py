@@ -102,6 +102,62 @@ def test_quality_counts_and_rules(docs, texts):
     assert quality_rules.keep_good_documents(docs).columns == docs.columns
 
 
+def test_quality_verdicts_of_the_query(spark, docs, texts, scratch):
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    kept = 0
+    for r in queries.quality_verdicts(spark, scratch).collect():
+        text = texts[r["doc_id"]] or ""
+        words = [w.decode() for w in split(text)]
+        lines = [x for x in text.split("\n") if split(x)]
+        assert (r["word_chars"], r["n_dup_lines"]) == (sum(map(len, words)), len(lines) - len(set(lines)))
+        assert r["base_failed"] == (len(words) < 20 or 100 * r["n_repeat_words"] > 30 * len(words))
+        assert r["kept"] == (not r["base_failed"] and not r["broken_rules"])
+        kept += r["kept"]
+    assert 0 <= kept < len(texts)
+
+
+def test_quality_rules_are_fair_to_other_languages(spark):
+    """Plain sentences made up for the test, and a list of words that is not prose."""
+    rows = {
+        "en": "The house by the lake was built in the spring, and it is still the home of an old fisherman who knows every bay.",
+        "ru": "Дом у озера построили весной, и в нём до сих пор живёт старый рыбак, который знает каждую бухту и не боится сильного ветра с севера.",
+        "zh": "湖边的房子是春天建成的，现在仍然住着一位老渔夫。他熟悉每一个海湾，也不怕从北方吹来的大风。每天早上他都会划船出去，傍晚才回家。",
+        "el": "Το σπίτι δίπλα στη λίμνη χτίστηκε την άνοιξη και εκεί ζει ακόμα ένας γέρος ψαράς που ξέρει κάθε κόλπο και δεν φοβάται τον άνεμο.",
+        "list": " ".join(f"item{n} part{n}" for n in range(30)),
+        "short": "湖边的房子",
+    }
+    judged = quality_rules.apply_quality_rules(spark.createDataFrame(list(rows.items()), "doc_id string, text string")).collect()
+    assert {r["doc_id"] for r in judged if r["kept"]} == {"en", "ru", "zh", "el"}
+
+
+def test_near_duplicates_without_an_id(spark):
+    def text(start):
+        return " ".join(f"w{n}" for n in range(start, start + 100))
+
+    near = text(0) + " more"
+    rows = [(None, text(0), 1), (None, text(0), 2), (None, near, 3), (5, text(500), 4), (None, text(500) + " more", 5), (None, None, 6), (None, None, 7), (7, text(900), 8)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, node int").repartition(3)
+    classes = sorted(near_dedup.near_duplicate_classes(table).collect(), key=str)
+    assert sorted(map(str, map(tuple, classes))) == sorted(map(str, [(None, None)] * 5 + [(None, 5), (5, 5), (7, 7)]))
+    left = {r["node"] for r in near_dedup.drop_near_duplicates(table).collect()}
+    assert left - {1, 2, 3} == {4, 6, 7, 8} and len(left & {1, 2, 3}) == 1
+
+
+@pytest.mark.parametrize("cells", [1, 3])
+def test_shards_keep_equal_texts_together(spark, cells):
+    table = spark.range(4000).selectExpr("id AS doc_id", "repeat(sha2(cast(id % 1000 AS string), 256), 16) AS text")
+    sharded = sharding.shard_by_bytes(table, cells=cells).select("text", "size", "shard")
+    assert sharded.groupBy("text").agg(F.countDistinct("shard").alias("n")).filter("n > 1").count() == 0
+    sizes = [r["size"] for r in sharded.groupBy("shard").agg(F.sum("size").alias("size")).collect()]
+    assert len(sizes) == 16 and max(sizes) - min(sizes) <= 2 * 4 * 1025
+
+
+def test_shards_split_a_group_that_is_too_large(spark):
+    table = spark.range(3000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'the same', cast(id + 10000000 AS string)) AS text")
+    sizes = [r["size"] for r in sharding.shard_by_bytes(table).groupBy("shard").agg(F.sum("size").alias("size")).collect()]
+    assert len(sizes) == 16 and max(sizes) <= 1.11 * min(sizes)
+
+
 def test_fingerprints_estimate_similarity(docs, texts):
     marked = docs.select(
         "doc_id", fingerprints.pack_column("text").alias("packed"), fingerprints.fingerprint_column("text").alias("mark")
