@@ -175,10 +175,9 @@ def _text_classes(
     digest = F.coalesce(F.unhex(F.md5("text")), F.encode(alone, "utf-8"))
     numbered = docs.withColumn("row", F.monotonically_increasing_id())
     sketched = numbered.select("doc_id", "row", digest.alias("digest"), sketch("text").alias("keys")).checkpoint()
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "keys"))
-    distinct = sketched.groupBy("digest").agg(first.alias("first")).select("digest", "first.doc_id", "first.keys")
-    # The digest holds the bytes of the checksum that the number is made of.
-    distinct = distinct.withColumn("node", F.coalesce("doc_id", F.xxhash64(F.lower(F.hex("digest")))))
+    # The digest holds the bytes of the checksum that a text's number is made of.
+    node = F.coalesce("doc_id", F.xxhash64(F.lower(F.hex("digest")))).alias("node")
+    distinct = sketched.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.min("keys").alias("keys")).select(node, "keys")
 
     members = distinct.select("node", F.explode("keys").alias("key"))
     heads = members.groupBy("key").agg(F.min("node").alias("head"), F.max("node").alias("last"))
@@ -199,7 +198,8 @@ def _text_classes(
     links = blocks.groupBy("component", "i", "j").applyInPandas(_linker(threshold), "a long, b long")
     classes = connected_components(links)
 
-    linked = distinct.select("digest", "doc_id", "node").join(classes, "node", "left")
+    named = sketched.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).select("digest", "doc_id", node)
+    linked = named.join(classes, "node", "left")
     linked = linked.withColumn("component", F.coalesce("component", "node"))
     names = linked.groupBy("component").agg(F.min("doc_id").alias("class_id"))
     return sketched.drop("keys"), linked.drop("doc_id").join(names, "component")

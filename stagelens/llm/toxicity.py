@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stagelens.llm.near_dedup import drop_near_duplicates
+from stagelens.llm.near_dedup import near_duplicate_classes
 from stagelens.session import ensure_checkpoint_dir
 
 # Common insults and expressions of contempt in English, German, French and Spanish.
@@ -48,9 +48,12 @@ def telling_words(labelled: DataFrame) -> list[str]:
 
     The bound on that chance (Chernoff) is set so low that less than one word is expected to pass
     without a reason, however many words there are.  Near copies would all hold the same chance
-    words, so one text of each group of them counts.
+    words, so one text of each group of them counts.  ``labelled`` is a sample of bounded size, so
+    its ids can be broadcast.
     """
-    labelled = drop_near_duplicates(labelled.checkpoint(), threshold=0.5, rows=3)
+    labelled = labelled.checkpoint()
+    first = near_duplicate_classes(labelled, threshold=0.5, rows=3).filter("class_id = doc_id").select("doc_id")
+    labelled = labelled.join(F.broadcast(first), "doc_id", "left_semi")
     labelled = labelled.select("toxic", distinct_words(F.col("text")).alias("words")).checkpoint()
     n, toxic = labelled.agg(F.count(F.lit(1)), F.sum("toxic")).first()
     if not toxic or toxic == n:
@@ -157,7 +160,8 @@ def fit_toxicity_scorer(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE
         draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
         return rows.filter(draw < int(min(sample / max(total, 1), 1.0) * (1 << 30)))
 
-    learnt = telling_words(drawn(docs, labels.count()).join(labels, "doc_id"))
+    n_labels = labels.count()
+    learnt = telling_words(drawn(docs, n_labels).join(F.broadcast(drawn(labels, n_labels)), "doc_id"))
     lexicons = [x.split() for x in LEXICONS] + [learnt[i::LEARNT_VOTERS] for i in range(min(LEARNT_VOTERS, len(learnt)))]
     listed = sorted({w for x in lexicons for w in x})
     docs = docs.withColumn("words", distinct_words(F.col("text")))
@@ -173,7 +177,9 @@ def fit_toxicity_scorer(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE
     toxic = float((seen["chance"] * counts).sum())
     balance = (counts.sum() - toxic) / max(toxic, 1.0)
 
-    rows = drawn(docs, int(counts.sum())).select("doc_id", cast_votes, _features(F.col("words")).alias("terms")).join(labels, "doc_id", "left")
+    total = max(int(counts.sum()), n_labels)  # so that at most about ``sample`` labels are broadcast
+    rows = drawn(docs, total).select("doc_id", cast_votes, _features(F.col("words")).alias("terms"))
+    rows = rows.join(F.broadcast(drawn(labels, total)), "doc_id", "left")
     chances = docs.sparkSession.createDataFrame(seen[["votes", "toxic", "chance"]].astype(object).where(seen.notna(), None), "votes int, toxic double, chance double")
     same = (F.col("d.votes") == F.col("c.votes")) & F.col("d.toxic").eqNullSafe(F.col("c.toxic"))
     rows = rows.alias("d").join(F.broadcast(chances.alias("c")), same)
