@@ -17,10 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal types: readings are snapped to ten decimals before rounding, and
-# summed with ten decimals for exact means.
-SNAP_DECIMAL = "decimal(38,10)"
-SUM_DECIMAL = "decimal(30,10)"
+# Values are taken to this many decimals before they are rounded for a report.
+SNAP_DIGITS = 10
 
 # Whitespace removed around text values (as Python's str.strip does for ASCII).
 WHITESPACE = " \t\n\r\x0b\x0c"
@@ -101,27 +99,19 @@ def round_half_away(c: Column | str, digits: int) -> Column:
     """Round half away from zero to ``digits`` decimals.
 
     The double is first taken to ten decimals (which removes binary noise such as
-    ``186.04999999999998`` for 186.05) and then rounded as a decimal, where a tie
-    goes away from zero.  Values outside the decimal range fall back to
-    ``sign(x) * floor(|x| * 10^d + 0.5) / 10^d``.
+    ``186.04999999999998`` for 186.05) and then rounded by its decimal digits, where
+    a tie goes away from zero.  The rule is the same for values of every size.
     """
-    x = _col(c)
-    dec = x.try_cast(SNAP_DECIMAL)
-    scale = float(10**digits)
-    by_float = F.signum(x) * F.floor(F.abs(x) * F.lit(scale) + F.lit(0.5)) / F.lit(scale)
-    return F.when(dec.isNotNull(), F.round(dec, digits).cast("double")).otherwise(by_float)
+    return F.round(F.round(_col(c).cast("double"), SNAP_DIGITS), digits)
 
 
 def mean(c: Column | str) -> Column:
-    """Mean of the non-NULL values, summed exactly as decimals.
+    """Mean of the non-NULL values, as doubles of any size.
 
-    Readings carry a few decimals, so an exact sum makes the mean independent of
-    the order in which partial sums are combined across tasks.  A group holding
-    a value too large for the decimal falls back to the double mean.
+    The last bits depend on the order in which tasks combine their sums;
+    :func:`round_half_away` removes them before it rounds.
     """
-    x = _col(c).cast("double")
-    dec = x.try_cast(SUM_DECIMAL)
-    return F.when(F.count(dec) == F.count(x), F.avg(dec).cast("double")).otherwise(F.avg(x))
+    return F.avg(_col(c).cast("double"))
 
 
 def mean_over(c: Column | str, window) -> Column:

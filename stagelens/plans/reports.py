@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from stagelens.functions import mean, mean_over
 from stagelens.functions import round_half_away as rnd
 from stagelens.functions import safe_pct
-from stagelens.functions.columns import SUM_DECIMAL
 from stagelens.operators.ranking import add_value_ranks
 
 # Season ends used to close the last stage spell of a season: the last day of
@@ -320,22 +319,16 @@ def city_stage_contrast(enriched: DataFrame, stations: DataFrame, guard: float =
     per_station = rows.groupBy("city", "active_stage", "station_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.count(pm).alias("n_pm"),
-        F.sum(pm.try_cast(SUM_DECIMAL)).alias("s_dec"),
-        F.count(pm.try_cast(SUM_DECIMAL)).alias("n_dec"),
         F.sum(pm).alias("s_pm"),
     )
     per = per_station.groupBy("city", "active_stage").agg(
         F.sum("n").alias("n_station_days"),
         F.count(F.lit(1)).alias("n_stations"),
         F.sum("n_pm").alias("n_pm"),
-        F.sum("n_dec").alias("n_dec"),
-        F.sum("s_dec").alias("s_dec"),
         F.sum("s_pm").alias("s_pm"),
     )
     completeness = F.try_divide(F.col("n_pm").cast("double"), F.col("n_station_days").cast("double"))
-    # Exact decimal sums unless a value does not fit the decimal.
-    total = F.when(F.col("n_dec") == F.col("n_pm"), F.col("s_dec").cast("double")).otherwise(F.col("s_pm"))
-    pm_mean = F.try_divide(total, F.col("n_pm").cast("double"))
+    pm_mean = F.try_divide(F.col("s_pm"), F.col("n_pm").cast("double"))
     return per.select(
         "city",
         "active_stage",

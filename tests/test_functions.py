@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from stagelens.functions import parse_day, parse_number, parse_stage, round_half_away, season_label, strip_ws
+from stagelens.functions import mean, parse_day, parse_number, parse_stage, round_half_away, season_label, strip_ws
 
 
 def test_parse_number_keeps_only_finite_decimals(spark):
@@ -33,6 +33,12 @@ def test_round_half_away_from_zero_on_ties(spark):
     assert got2 == [0.13, -0.13, 186.05, 186.05, 2.68, 0.29, None, 1.0]
 
 
+def test_very_large_values_follow_the_same_rules(spark):
+    df = spark.createDataFrame([(1e30,), (3e30,), (None,)], "x double")
+    assert [r[0] for r in df.select(round_half_away("x", 1)).collect()] == [1e30, 3e30, None]
+    assert df.agg(mean("x")).first()[0] == 2e30
+
+
 def test_stage_text_truncates_to_int(spark):
     rows = [("2.0",), ("3",), (" 4 ",), ("",), ("x",), ("2.7",)]
     got = [r[0] for r in spark.createDataFrame(rows, "t string").select(parse_stage("t")).collect()]
