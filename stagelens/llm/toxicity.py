@@ -10,13 +10,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stagelens.llm.near_dedup import near_duplicate_classes
+from stagelens.llm.shingles import mix, shingle_sets
 from stagelens.session import ensure_checkpoint_dir
 
 # Common insults and expressions of contempt in English, German, French and Spanish.
@@ -36,6 +37,7 @@ LEARNT_VOTERS = 8
 SAMPLE_DOCUMENTS = 20_000
 FEATURES = 1 << 16
 STEM = 5
+BANDS, BAND_ROWS = 6, 3
 
 
 def distinct_words(text: Column) -> Column:
@@ -43,17 +45,40 @@ def distinct_words(text: Column) -> Column:
     return F.array_distinct(F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+"), ""))
 
 
+def _band_keys(texts: pd.Series) -> pd.Series:
+    """``BANDS`` keys of each text, each made of the least of its shingles under ``BAND_ROWS`` hash functions."""
+    keys = np.zeros((len(texts), BANDS), np.uint64)
+    for first, shingles, offsets in shingle_sets(texts.tolist()):
+        filled = np.flatnonzero(np.diff(offsets))
+        for n in range(BANDS * BAND_ROWS if len(filled) else 0):
+            least = np.minimum.reduceat(mix(shingles + np.uint64(n + 1) * np.uint64(0xD1B54A32D192ED03)), offsets[filled])
+            keys[first + filled, n % BANDS] = mix(keys[first + filled, n % BANDS] + least)
+    return pd.Series(list(keys.view(np.int64)), index=texts.index)
+
+
+def unlike_texts(docs: DataFrame) -> DataFrame:
+    """The ids of ``docs(doc_id, text)`` without most near copies.
+
+    Of texts with an equal band key one stays, band after band.  Two texts with a similarity of 0.8 have
+    an equal key in a band with a chance of a half, unlike texts almost never.  So of a large group of copies
+    about one in a hundred stays, and no step compares pairs.
+    """
+    rows = docs.select("doc_id", F.pandas_udf(_band_keys, "array<long>")("text").alias("keys"))
+    for band in range(BANDS):
+        rows = rows.groupBy(F.get("keys", F.lit(band)).alias("key")).agg(F.min(F.struct("doc_id", "keys")).alias("first")).select("first.*")
+    return rows.select("doc_id")
+
+
 def telling_words(labelled: DataFrame) -> list[str]:
     """Words of ``labelled(doc_id, text, toxic)`` most of whose texts are toxic, in more texts than chance explains.
 
     The bound on that chance (Chernoff) is set so low that less than one word is expected to pass
     without a reason, however many words there are.  Near copies would all hold the same chance
-    words, so one text of each group of them counts.  ``labelled`` is a sample of bounded size, so
+    words, so few of each group of them count.  ``labelled`` is a sample of bounded size, so
     its ids can be broadcast.
     """
     labelled = labelled.checkpoint()
-    first = near_duplicate_classes(labelled, threshold=0.5, rows=3).filter("class_id = doc_id").select("doc_id")
-    labelled = labelled.join(F.broadcast(first), "doc_id", "left_semi")
+    labelled = labelled.join(F.broadcast(unlike_texts(labelled)), "doc_id", "left_semi")
     labelled = labelled.select("toxic", distinct_words(F.col("text")).alias("words")).checkpoint()
     n, toxic = labelled.agg(F.count(F.lit(1)), F.sum("toxic")).first()
     if not toxic or toxic == n:

@@ -426,6 +426,18 @@ def test_toxicity_of_held_out_texts(spark, insulting):
     assert scores[None] == scores[901] < 0.5
 
 
+def test_few_of_many_near_copies_teach_words(spark):
+    """300 copies with some words changed, 100 other texts and odd ones, all made up."""
+    rng = random.Random(11)
+    base = [f"w{rng.randrange(5000)}" for _ in range(120)]
+    copies = [" ".join(f"x{rng.randrange(5000)}" if rng.random() < 0.015 else w for w in base) for _ in range(300)]
+    others = [" ".join(f"w{rng.randrange(5000)}" for _ in range(rng.randint(1, 150))) for _ in range(100)]
+    table = spark.createDataFrame(list(enumerate(copies + others + ["", None])), "doc_id long, text string")
+    left = {r["doc_id"] for r in toxicity.unlike_texts(table).collect()}
+    assert 1 <= len([n for n in left if n < 300]) <= 15
+    assert left >= set(range(300, 400))
+
+
 def test_toxicity_without_labels_or_texts(spark):
     rows = [(n, "you are a pathetic idiot and a moron" if n % 4 == 0 else f"a quiet day by the sea number {n}") for n in range(200)]
     table, none = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([], "doc_id long, toxic int")
