@@ -48,8 +48,9 @@ def plan_mixture(
     share: float = SHARE,
     most: int = MOST_REPEATS,
     buckets: int = BUCKETS,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """``docs`` with ``size``, ``source_size``, ``target``, ``taken`` and ``positions``.
+    """``docs``, or its ``columns``, with ``size``, ``source_size``, ``target``, ``taken`` and ``positions``.
 
     ``size`` is the number of words.  Each source is a stream of its documents in a
     random order that reruns repeat; the stream is read again, up to ``most`` times, until
@@ -62,9 +63,10 @@ def plan_mixture(
     Running totals go over ``buckets`` parts of a source, so a source with most of the
     rows is spread over many tasks.  A missing text has no words, and a source without any
     word has a target of 0 and is not read; missing sources are one
-    source; rows with equal or missing ids are rows like any other.
+    source; rows with equal or missing ids are rows like any other.  Leave out the text
+    where only the plan is wanted: it would be shuffled with each row.
     """
-    own = [c for c in docs.columns if c not in ("size", "source_size", "target", "taken", "positions")]
+    own = [c for c in columns or docs.columns if c not in ("size", "source_size", "target", "taken", "positions")]
     rows = docs.select(
         F.struct(*own).alias("_row"),
         F.col("source"),

@@ -123,7 +123,7 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the weighted mixture takes from each document, in order of first use in training; unread ones come last."""
-    planned = mixing.plan_mixture(read_table(spark, folder, "documents").select("doc_id", "source", "text"))
+    planned = mixing.plan_mixture(read_table(spark, folder, "documents"), columns=["doc_id", "source"])
     planned = planned.select("doc_id", "source", "size", "source_size", "target", "taken", "positions")
     return planned.orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")  # the id spreads unread documents over tasks
 
