@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stagelens.functions import mean
 from stagelens.functions import round_half_away as rnd
 from stagelens.operators.ranking import add_positions
-from stagelens.operators.stats import describe, quantile_column, quantiles_of_counts, unpivot_measures, value_counts
+from stagelens.operators.stats import describe_counts, quantile_column, quantiles_of_counts, unpivot_measures, value_counts
 from stagelens.session import ensure_checkpoint_dir
 from stagelens.sources.feed import MEASURES
 
@@ -171,33 +171,30 @@ def duplicate_rows(panel: DataFrame, keys: Sequence[str] = ("station_id", "date"
 
 
 def quality_summary(panel: DataFrame) -> DataFrame:
-    """Five headline checks: date coverage, duplicates, violations, missing cells, balance."""
-    per_station = panel.groupBy("station_id").agg(
-        F.count(F.lit(1)).alias("n"), F.count_distinct("date").alias("d")
+    """Five headline checks: date coverage, duplicates, violations, missing cells, balance.
+
+    The panel is read once: rows are counted per station and day, then per station, then in all.
+    """
+    violations = sum((F.when(_violates(c, lo, hi), 1).otherwise(0) for _, c, lo, hi in IMPOSSIBLE_RULES), F.lit(0))
+    missing = sum((F.col(m).isNull().cast("int") for m in MEASURES), F.lit(0))
+    days = panel.groupBy("station_id", "date").agg(F.count(F.lit(1)).alias("n"), F.sum(violations).alias("viol"), F.sum(missing).alias("missing"))
+    per_station = days.groupBy("station_id").agg(
+        F.sum("n").alias("n"),
+        F.count("date").alias("d"),
+        F.min("date").alias("lo"),
+        F.max("date").alias("hi"),
+        F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0)).alias("dup"),
+        F.sum("viol").alias("viol"),
+        F.sum("missing").alias("missing"),
     )
-    span = panel.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-    days = span.select((F.datediff("hi", "lo") + 1).alias("days"))
-    station_agg = per_station.agg(
+    base = per_station.agg(
         F.min("n").alias("min_n"),
         F.max("n").alias("max_n"),
         F.min("d").alias("min_d"),
-        F.count(F.lit(1)).alias("n_st"),
-    )
-    dup = duplicate_rows(panel).select("duplicate_rows").scalar()
-    viol = impossible_values(panel).agg(F.sum("violations")).scalar()
-    missing = panel.agg(sum((F.count_if(F.col(m).isNull()) for m in MEASURES), F.lit(0))).scalar()
-    lo = span.select("lo").scalar()
-    hi = span.select("hi").scalar()
-    n_days = days.select("days").scalar()
-    base = station_agg.select(
-        "*",
-        lo.alias("lo"),
-        hi.alias("hi"),
-        n_days.alias("days"),
-        dup.alias("dup"),
-        viol.alias("viol"),
-        missing.alias("missing"),
-    )
+        F.min("lo").alias("lo"),
+        F.max("hi").alias("hi"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("dup", "viol", "missing")],
+    ).withColumn("days", F.datediff("hi", "lo") + 1)
     checks = F.array(
         F.struct(
             F.lit("date_coverage").alias("check"),
@@ -227,9 +224,13 @@ def quality_summary(panel: DataFrame) -> DataFrame:
 
 
 def describe_measures(panel: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """Exact count, mean, std, min, quartiles and max of each measure (2 dp)."""
-    long = unpivot_measures(panel, [], measures)
-    stats = describe(long, ["measure"], probs=(0.25, 0.5, 0.75), digits=2)
+    """Exact count, mean, std, min, quartiles and max of each measure (2 dp).
+
+    All of them come from one stored table of values and their number of rows.
+    """
+    ensure_checkpoint_dir(panel.sparkSession)
+    counts = unpivot_measures(panel, [], measures).groupBy("measure", "value").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    stats = describe_counts(counts, ["measure"], probs=(0.25, 0.5, 0.75))
     return stats.select(
         "measure",
         "count",

@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stagelens.functions import is_finite_number_text, parse_day, parse_number, strip_ws
+from stagelens.functions import parse_day, parse_number, strip_ws
 from stagelens.functions import round_half_away as rnd
-from stagelens.operators.stats import small_group_quantiles
 from stagelens.sources.feed import MEASURES, latest_lines, parse_file_names, resolved_files
 
 STANDARD_COLUMN_COUNT = 25
@@ -200,84 +199,82 @@ def missing_station_years(files: DataFrame, stations: DataFrame, years=AUDIT_YEA
 
 
 def _measure_values(lines: DataFrame) -> DataFrame:
-    """Long form of the six measures per line: whether missing, whether numeric, and the number.
+    """Per line, each measure as a number under its own name, and in ``<measure>_missing`` whether its text means "no reading"."""
 
-    Each measure is parsed on the wide line first and only the parsed struct is
-    unpivoted, so the parsing stays one projection per line.
-    """
+    def missing(m: str) -> Column:
+        return F.col(m).isNull() | strip_ws(m).isin(*MISSING_TOKENS)
+
+    return lines.select(
+        "source_file", *[parse_number(m).alias(m) for m in MEASURES], *[missing(m).alias(f"{m}_missing") for m in MEASURES]
+    )
 
-    def parsed(m: str) -> Column:
-        t = strip_ws(m)
-        return F.struct(
-            (F.col(m).isNull() | t.isin(*MISSING_TOKENS)).alias("is_missing"),
-            is_finite_number_text(m).alias("is_number"),
-            parse_number(m).alias("value"),
-        ).alias(m)
 
-    wide = lines.select("source_file", *[parsed(m) for m in MEASURES])
-    long = wide.unpivot(["source_file"], list(MEASURES), "variable", "p")
-    return long.select("source_file", "variable", "p.is_missing", "p.is_number", "p.value")
+def _per_measure(found: dict[str, Column]) -> Column:
+    """One row for each measure from the struct that holds its aggregates."""
+    return F.inline(F.array(*[F.struct(F.lit(m).alias("variable"), c.alias("found")) for m, c in found.items()]))
 
 
 def feed_quality_audit(feed: DataFrame, files: DataFrame, stations: DataFrame) -> DataFrame:
     """Per resolved file and core measure: null, coercion-failure and range profile.
 
-    Header-only files appear with zero counts.
+    Header-only files appear with zero counts.  Each file is aggregated once, all measures
+    together; only the result has a row for each measure.
     """
+
+    def profile(m: str) -> Column:
+        value = F.col(m)
+        return F.struct(
+            F.count(value).alias("numbers"),
+            F.count_if(~F.col(f"{m}_missing") & value.isNull()).alias("failures"),
+            F.min(value).alias("min"),
+            F.max(value).alias("max"),
+            F.percentile(value, 0.5).alias("median"),
+        )
+
+    values = _measure_values(file_lines(feed, files, stations))
+    per = values.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines"), *[profile(m).alias(m) for m in MEASURES])
     rf = resolved_files(files, stations).select("source_file", "station_id", "year")
-    grid = rf.select("*", F.explode(F.array(*[F.lit(m) for m in MEASURES])).alias("variable"))
-    vals = _measure_values(file_lines(feed, files, stations))
-    per = vals.groupBy("source_file", "variable").agg(
-        F.count(F.lit(1)).alias("_lines"),
-        F.count_if(F.col("is_number")).alias("non_null_count"),
-        F.count_if(~F.col("is_missing") & ~F.col("is_number")).alias("numeric_coercion_failures"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-        *small_group_quantiles("value", (0.5,)),
-    )
-    j = grid.join(per, on=["source_file", "variable"], how="left")
-    zero = F.lit(0).cast("long")
-    lines = F.coalesce(F.col("_lines"), zero)
-    non_null = F.coalesce(F.col("non_null_count"), zero)
+    j = rf.join(per, on="source_file", how="left")
+    j = j.select("source_file", "station_id", "year", F.coalesce("lines", F.lit(0)).alias("lines"), _per_measure({m: F.col(m) for m in MEASURES}))
+    non_null = F.coalesce("found.numbers", F.lit(0))
+    null_count = F.col("lines") - non_null
     return j.select(
         "source_file",
         "station_id",
         "year",
         "variable",
         non_null.alias("non_null_count"),
-        (lines - non_null).alias("null_count"),
-        rnd(F.try_divide((lines - non_null).cast("double") * 100.0, lines.cast("double")), 2).alias("null_pct"),
-        F.coalesce(F.col("numeric_coercion_failures"), zero).alias("numeric_coercion_failures"),
-        "min",
-        "max",
-        F.col("q_0_5").alias("median"),
-    )
-
-
-def _bounds_table(spark) -> DataFrame:
-    return spark.createDataFrame(
-        list(PLAUSIBILITY_BOUNDS),
-        "variable string, lower double, upper double, flag_type string",
+        null_count.alias("null_count"),
+        rnd(F.try_divide(null_count.cast("double") * 100.0, F.col("lines").cast("double")), 2).alias("null_pct"),
+        F.coalesce("found.failures", F.lit(0)).alias("numeric_coercion_failures"),
+        "found.min",
+        "found.max",
+        "found.median",
     )
 
 
 def plausibility_flags(feed: DataFrame, files: DataFrame, stations: DataFrame) -> DataFrame:
     """Per resolved file and measure with an offender: count and extremes of values outside bounds."""
+
+    def flags(m: str, lower: float | None, upper: float | None, label: str) -> Column:
+        value, outside = F.col(m), F.lit(False)
+        if lower is not None:
+            outside = outside | (value < lower)
+        if upper is not None:
+            outside = outside | (value > upper)
+        offender = F.when(outside, value)
+        return F.struct(
+            F.lit(label).alias("flag_type"),
+            F.count(offender).alias("n_flagged"),
+            F.min(offender).alias("example_min"),
+            F.max(offender).alias("example_max"),
+        )
+
+    values = _measure_values(file_lines(feed, files, stations))
+    per = values.groupBy("source_file").agg(*[flags(*rule).alias(rule[0]) for rule in PLAUSIBILITY_BOUNDS])
+    per = per.select("source_file", _per_measure({m: F.col(m) for m, *_ in PLAUSIBILITY_BOUNDS})).filter("found.n_flagged > 0")
     rf = resolved_files(files, stations).select("source_file", "station_id", "year")
-    vals = _measure_values(file_lines(feed, files, stations)).filter(F.col("value").isNotNull())
-    bounds = F.broadcast(_bounds_table(feed.sparkSession))
-    outside = vals.join(bounds, on="variable", how="inner").filter(
-        (F.col("lower").isNotNull() & (F.col("value") < F.col("lower")))
-        | (F.col("upper").isNotNull() & (F.col("value") > F.col("upper")))
-    )
-    per = outside.groupBy("source_file", "variable", "flag_type").agg(
-        F.count(F.lit(1)).alias("n_flagged"),
-        F.min("value").alias("example_min"),
-        F.max("value").alias("example_max"),
-    )
-    return per.join(rf, on="source_file", how="inner").select(
-        "source_file", "station_id", "year", "variable", "flag_type", "n_flagged", "example_min", "example_max"
-    )
+    return per.join(rf, on="source_file", how="inner").select("source_file", "station_id", "year", "variable", "found.*")
 
 
 def quality_gate(feed: DataFrame, files: DataFrame, stations: DataFrame) -> DataFrame:

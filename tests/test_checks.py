@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from stagelens.plans import validation
+from stagelens.plans import profile, validation
 
 STATE = "date date, policy_stage int, season string, is_event_day int"
 EVENTS = "event_id string, effective_date date, stage_from int, stage_to int, row_no int"
@@ -92,3 +92,34 @@ def test_key_violations(spark):
         ("verified_events", "not_null", "effective_date"): (1, None),
         ("verified_events", "not_null", "season"): (2, None),
     }
+
+
+def test_quality_summary_counts_each_defect(spark):
+    """Station a has a repeated day and lacks one; b has all three days."""
+    schema = "station_id string, date date, pm25_ugm3 double, pm10_ugm3 double, air_temp_c double, rh_pct double, wind_speed_ms double, wind_dir_deg double"
+    rows = [
+        ("a", d("2022-01-01"), -1.0, 5.0, 20.0, 101.0, 1.0, 90.0),  # two violations
+        ("a", d("2022-01-01"), None, 5.0, 20.0, 50.0, 1.0, None),
+        ("a", d("2022-01-03"), 7.0, 5.0, 61.0, 50.0, 1.0, 360.0),  # one violation; 360 is allowed
+        ("b", d("2022-01-01"), 7.0, 5.0, 20.0, 0.0, 0.0, 0.0),
+        ("b", d("2022-01-02"), None, None, None, None, None, None),
+        ("b", d("2022-01-03"), 7.0, 5.0, 20.0, 50.0, 1.0, 90.0),
+    ]
+    got = {k: (r["result"], r["passed"]) for k, r in checks(profile.quality_summary(spark.createDataFrame(rows, schema))).items()}
+    assert got == {
+        "date_coverage": ("2022-01-01 to 2022-01-03", False),
+        "duplicates": ("2", False),
+        "violations": ("3", False),
+        "missing_cells": ("8", False),
+        "balanced_stations": ("equal", True),
+    }
+    empty = checks(profile.quality_summary(spark.createDataFrame([], schema)))
+    assert [empty[k]["result"] for k in ("duplicates", "violations", "missing_cells")] == ["0"] * 3
+    assert not empty["date_coverage"]["passed"]
+
+
+def test_describe_measures_of_tied_and_absent_values(spark):
+    rows = [(2.0, None), (2.0, None), (5.0, None), (None, None)]
+    found = checks(profile.describe_measures(spark.createDataFrame(rows, "x double, y double"), ["x", "y"]), "measure")
+    assert tuple(found["x"])[1:] == (3, 3.0, 1.73, 2.0, 2.0, 2.0, 3.5, 5.0)
+    assert tuple(found["y"])[1:] == (0, None, None, None, None, None, None, None)
