@@ -18,6 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from stagelens.plans.incremental import FeedStore
 
 
+def table_files(spark: SparkSession, path: str) -> tuple[str, str]:
+    """The folder and the name pattern of the files of a stored table, which is one file or a folder of part files."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if at.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(at).isDirectory():
+        return path, "*"
+    return os.path.split(path)
+
+
 def start_feed_ingest(
     spark: SparkSession,
     feed_dir: str,

@@ -5,6 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from stagelens import jobs
 from stagelens.inputs import Inputs
 from stagelens.plans.incremental import FeedStore, midpoint_cut
 from stagelens.sources.feed import FACT_COLUMNS
@@ -72,3 +73,10 @@ def test_stream_resumes_after_a_stop(spark, odd):
     store = ingest_feed(spark, feed_dir, "*.parquet", i.stations_raw, root)
     assert store.snapshot().version > first
     assert rows(store.fact()) == rows(i.fact)
+
+
+def test_stream_reads_a_table_stored_as_part_files(spark, odd, scratch):
+    i = Inputs(spark, odd)
+    i.feed_lines.repartition(3).write.parquet(os.path.join(scratch, "aq_daily_feed.parquet"))
+    i.stations_raw.write.parquet(os.path.join(scratch, "monitor_stations.parquet"))
+    assert rows(jobs.feed_stream_ingest(spark, scratch)) == rows(i.fact)
