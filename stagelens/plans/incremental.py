@@ -23,7 +23,7 @@ import os
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stagelens.functions import parse_day, parse_number
@@ -90,9 +90,14 @@ TABLES = ("lines", "fact", "quarantine")
 NO_YEAR = "none"
 
 
+def _part_of(year: str) -> Column:
+    """The storage partition of a row: its file year, or ``none``."""
+    return F.coalesce(F.col(year).cast("string"), F.lit(NO_YEAR))
+
+
 def _part(df: DataFrame) -> DataFrame:
-    """Tag rows with their storage partition: the file year, or ``none``."""
-    return df.withColumn("part", F.coalesce(F.col("year").cast("string"), F.lit(NO_YEAR)))
+    """Tag rows with their storage partition."""
+    return df.withColumn("part", _part_of("year"))
 
 
 class FeedStore:
@@ -179,26 +184,25 @@ class FeedStore:
     def quarantine(self) -> DataFrame:
         return self.read("quarantine")
 
-    def _write_version(self, version: int, tables: dict, high_water, previous: Snapshot | None) -> Snapshot:
-        """Write the given partitions of each table into a new snapshot folder and commit.
+    def _new_folder(self, version: int) -> str:
+        """A folder of its own for every attempt, so one that failed half way (and was never committed) does not block the next."""
+        return f"v{version:06d}-{uuid.uuid4().hex[:12]}"
 
-        Every attempt writes into its own folder, so an attempt that failed half way
-        (and was never committed) does not block the next one.
-        """
-        folder = f"v{version:06d}-{uuid.uuid4().hex[:12]}"
-        parts = {t: dict(previous.parts.get(t, {})) if previous else {} for t in TABLES}
+    def _write_table(self, name: str, folder: str, df: DataFrame) -> dict[str, str]:
+        """Write partitions of a table into a snapshot folder; the partitions that got rows, with the folder."""
+        _part(df).write.mode("errorifexists").partitionBy("part").parquet(self.table_path(name, folder))
+        return dict.fromkeys(self._written_parts(name, folder), folder)
+
+    def _write_version(self, version: int, tables: dict, high_water, previous: Snapshot) -> Snapshot:
+        """Write the given partitions of each table into a new snapshot folder and commit."""
+        folder = self._new_folder(version)
+        parts = {t: dict(previous.parts.get(t, {})) for t in TABLES}
         for name, (df, touched) in tables.items():
-            written = _part(df).filter(F.col("part").isin(*touched)) if touched is not None else _part(df)
-            written.write.mode("errorifexists").partitionBy("part").parquet(self.table_path(name, folder))
-            keys = touched if touched is not None else [
-                r["part"] for r in _part(df).select("part").distinct().collect()
-            ]
-            for k in keys:
-                parts[name][k] = folder
-            present = self._written_parts(name, folder)
-            for k in keys:
-                if k not in present:
-                    parts[name].pop(k, None)
+            written = self._write_table(name, folder, df.filter(_part_of("year").isin(*touched)))
+            parts[name] = {k: v for k, v in parts[name].items() if k not in touched} | written
+        return self._commit(version, high_water, parts)
+
+    def _commit(self, version: int, high_water, parts: dict) -> Snapshot:
         snap = Snapshot(version, None if high_water is None else str(high_water), parts)
         self._write_commit(snap)
         return snap
@@ -216,12 +220,16 @@ class FeedStore:
 
     # -- operations ---------------------------------------------------------
     def initialize(self, lines: DataFrame, stations: DataFrame) -> Snapshot:
-        """Full build of the store from the given feed lines."""
-        typed = typed_lines(lines, stations)
-        fact, quarantine = station_days(typed)
-        high = lines.select(F.max("received_at")).collect()[0][0]
-        tables = {"lines": (typed, None), "fact": (fact, None), "quarantine": (quarantine, None)}
-        return self._write_version(1, tables, high, None)
+        """Full build of the store from the given feed lines.
+
+        The line table is written first; the fact and the quarantine are made from what is stored.
+        """
+        folder = self._new_folder(1)
+        parts = {"lines": self._write_table("lines", folder, typed_lines(lines, stations))}
+        fact, quarantine = station_days(self.read("lines", Snapshot(1, None, parts)))
+        parts["fact"] = self._write_table("fact", folder, fact)
+        parts["quarantine"] = self._write_table("quarantine", folder, quarantine)
+        return self._commit(1, lines.select(F.max("received_at")).collect()[0][0], parts)
 
     def merge(self, new_lines: DataFrame, stations: DataFrame) -> Snapshot:
         """Apply newly received feed lines; replaying the same lines changes nothing.
@@ -235,24 +243,25 @@ class FeedStore:
         snap = self.snapshot()
         if snap is None:
             return self.initialize(new_lines, stations)
-        incoming = _part(typed_lines(new_lines, stations))
+        # Incoming lines are used many times below, so they are worked out once and stored.
+        arrived = os.path.join(self.root, f"arrived-{uuid.uuid4().hex}")
+        typed_lines(new_lines, stations).write.parquet(f"{arrived}/typed")
+        incoming = self.spark.read.parquet(f"{arrived}/typed")
         unknown = self.read("lines", snap).filter(F.col("station_id").isNull()).drop("station_id", "station_name", "year")
         known_now = resolve_lines(unknown, stations).filter(F.col("station_id").isNotNull())
-        line_parts = sorted({*_distinct(incoming, "part"), *_distinct(_part(known_now), "part")})
+        line_parts = sorted({*_distinct(_part(incoming), "part"), *_distinct(_part(known_now), "part")})
         stored_here = self.read("lines", snap, line_parts)
         stored_keys = stored_here.select(*LINE_KEY, F.col("received_at").alias("_stored_at"))
         newer = (
             incoming.join(stored_keys, on=list(LINE_KEY), how="left")
             .filter(F.col("_stored_at").isNull() | (F.col("received_at") > F.col("_stored_at")))
-            .drop("_stored_at", "part")
+            .drop("_stored_at")
         )
-        # The lines to apply are used many times below, so they are worked out once and stored.
-        arrived = os.path.join(self.root, f"arrived-{uuid.uuid4().hex}")
         columns = newer.columns
-        newer.write.parquet(arrived)
-        applied = self.spark.read.parquet(arrived).select(*LINE_KEY)
-        known_now.join(applied, on=list(LINE_KEY), how="left_anti").select(*columns).write.mode("append").parquet(arrived)
-        newer = self.spark.read.parquet(arrived)
+        newer.write.parquet(f"{arrived}/newer")
+        applied = self.spark.read.parquet(f"{arrived}/newer").select(*LINE_KEY)
+        known_now.join(applied, on=list(LINE_KEY), how="left_anti").select(*columns).write.mode("append").parquet(f"{arrived}/newer")
+        newer = self.spark.read.parquet(f"{arrived}/newer")
         newer_keys = newer.select(*LINE_KEY)
         replaced = stored_here.join(newer_keys, on=list(LINE_KEY), how="left_semi")
         touched_days = (
