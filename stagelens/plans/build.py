@@ -146,6 +146,8 @@ def gated_build(inputs: Inputs, target: str, event_half_width: int = 7) -> DataF
     spark = inputs.spark
     run = new_run_dir(target, "build")
     log = StepLog()
+    # The inventory and the audits all start from these totals, one row per file.
+    totals = quality.file_totals(inputs.feed_lines, inputs.feed_files, inputs.stations_raw).persist()
     try:
         inv = run_feed_inventory(inputs, run)
         log.add(
@@ -187,6 +189,8 @@ def gated_build(inputs: Inputs, target: str, event_half_width: int = 7) -> DataF
         _write_marker(spark, run, {"steps": log.rows})
     except (GateRefused, validation.CheckFailed) as gate:
         log.add("gate", "refused", str(gate))
+    finally:
+        totals.unpersist()
     return log.frame(spark)
 
 

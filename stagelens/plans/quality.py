@@ -60,25 +60,33 @@ def days_in_year(year: Column) -> Column:
 
 
 def file_lines(feed: DataFrame, files: DataFrame, stations: DataFrame) -> DataFrame:
-    """Latest line versions of resolved files, with the file's station and year."""
+    """Latest line versions of resolved files, with the file's station and year.
+
+    The lines of a file lie in one task, so totals per file need no further shuffle.
+    """
     rf = resolved_files(files, stations).select("source_file", "station_id", "station_name", "year")
-    lines = latest_lines(feed)
+    lines = latest_lines(feed.repartition("source_file"))
     return lines.join(rf, on="source_file", how="inner")
 
 
-def _file_date_stats(lines: DataFrame) -> DataFrame:
-    """Per file: row count and the date counts shared by the inventory and the audit."""
-    d = parse_day("reading_ts")
-    dated = lines.select("source_file", "year", d.alias("date"))
-    in_year = F.year("date") == F.col("year")
-    return dated.groupBy("source_file").agg(
+def file_totals(feed: DataFrame, files: DataFrame, stations: DataFrame) -> DataFrame:
+    """What the audits need of each resolved file that has lines, from one pass over them.
+
+    Per file: its rows, its dates, and in ``<measure>`` and ``<measure>_flags`` the profile of each
+    measure and its values outside the plausible bounds.  A run of several audits can cache this
+    small table; each audit alone works out only the columns it uses.
+    """
+    values = _measure_values(file_lines(feed, files, stations))
+    outside_year = F.col("date").isNull() | (F.year("date") != F.col("year"))
+    return values.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
         F.count_if(F.col("date").isNull()).alias("unparseable_timestamps"),
-        F.count_distinct("date").alias("distinct_dates"),
-        F.count_distinct(F.when(in_year, F.col("date"))).alias("distinct_in_year"),
-        F.count_if(F.col("date").isNull() | ~in_year).alias("dates_outside_year"),
+        F.collect_set("date").alias("dates"),
+        F.count_if(outside_year).alias("dates_outside_year"),
+        *[_measure_profile(m).alias(m) for m in MEASURES],
+        *[_measure_flags(*rule).alias(f"{rule[0]}_flags") for rule in PLAUSIBILITY_BOUNDS],
     )
 
 
@@ -86,11 +94,12 @@ def _file_structure(feed: DataFrame, files: DataFrame, stations: DataFrame) -> D
     rf = resolved_files(files, stations).join(
         files.select("source_file", "header_line", "size_bytes"), on="source_file", how="inner"
     )
-    stats = _file_date_stats(file_lines(feed, files, stations))
-    j = rf.join(stats, on="source_file", how="left")
+    j = rf.join(file_totals(feed, files, stations), on="source_file", how="left")
     zero = F.lit(0).cast("long")
     row_count = F.coalesce(F.col("row_count"), zero)
-    distinct_dates = F.coalesce(F.col("distinct_dates"), zero)
+    dates = F.coalesce(F.col("dates"), F.array().cast("array<date>"))
+    distinct_dates = F.size(dates).cast("long")
+    in_year = F.size(F.filter(dates, lambda d: F.year(d) == F.col("year")))
     unparseable = F.coalesce(F.col("unparseable_timestamps"), zero)
     with_null = distinct_dates + F.when(unparseable > 0, 1).otherwise(0)
     return j.select(
@@ -107,9 +116,7 @@ def _file_structure(feed: DataFrame, files: DataFrame, stations: DataFrame) -> D
         unparseable.alias("unparseable_timestamps"),
         distinct_dates.alias("distinct_dates"),
         (row_count - with_null).alias("duplicate_date_count"),
-        (days_in_year(F.col("year")) - F.coalesce(F.col("distinct_in_year"), zero)).cast("long").alias(
-            "missing_calendar_dates"
-        ),
+        (days_in_year(F.col("year")) - in_year).cast("long").alias("missing_calendar_dates"),
         F.coalesce(F.col("dates_outside_year"), zero).alias("dates_outside_year"),
     )
 
@@ -199,13 +206,39 @@ def missing_station_years(files: DataFrame, stations: DataFrame, years=AUDIT_YEA
 
 
 def _measure_values(lines: DataFrame) -> DataFrame:
-    """Per line, each measure as a number under its own name, and in ``<measure>_missing`` whether its text means "no reading"."""
+    """Per line, its date, each measure as a number under its own name, and in ``<measure>_missing`` whether its text means "no reading"."""
 
     def missing(m: str) -> Column:
         return F.col(m).isNull() | strip_ws(m).isin(*MISSING_TOKENS)
 
     return lines.select(
-        "source_file", *[parse_number(m).alias(m) for m in MEASURES], *[missing(m).alias(f"{m}_missing") for m in MEASURES]
+        "source_file", "year", parse_day("reading_ts").alias("date"), *[parse_number(m).alias(m) for m in MEASURES], *[missing(m).alias(f"{m}_missing") for m in MEASURES]
+    )
+
+
+def _measure_profile(m: str) -> Column:
+    value = F.col(m)
+    return F.struct(
+        F.count(value).alias("numbers"),
+        F.count_if(~F.col(f"{m}_missing") & value.isNull()).alias("failures"),
+        F.min(value).alias("min"),
+        F.max(value).alias("max"),
+        F.percentile(value, 0.5).alias("median"),
+    )
+
+
+def _measure_flags(m: str, lower: float | None, upper: float | None, label: str) -> Column:
+    value, outside = F.col(m), F.lit(False)
+    if lower is not None:
+        outside = outside | (value < lower)
+    if upper is not None:
+        outside = outside | (value > upper)
+    offender = F.when(outside, value)
+    return F.struct(
+        F.lit(label).alias("flag_type"),
+        F.count(offender).alias("n_flagged"),
+        F.min(offender).alias("example_min"),
+        F.max(offender).alias("example_max"),
     )
 
 
@@ -220,19 +253,7 @@ def feed_quality_audit(feed: DataFrame, files: DataFrame, stations: DataFrame) -
     Header-only files appear with zero counts.  Each file is aggregated once, all measures
     together; only the result has a row for each measure.
     """
-
-    def profile(m: str) -> Column:
-        value = F.col(m)
-        return F.struct(
-            F.count(value).alias("numbers"),
-            F.count_if(~F.col(f"{m}_missing") & value.isNull()).alias("failures"),
-            F.min(value).alias("min"),
-            F.max(value).alias("max"),
-            F.percentile(value, 0.5).alias("median"),
-        )
-
-    values = _measure_values(file_lines(feed, files, stations))
-    per = values.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines"), *[profile(m).alias(m) for m in MEASURES])
+    per = file_totals(feed, files, stations).withColumnRenamed("row_count", "lines")
     rf = resolved_files(files, stations).select("source_file", "station_id", "year")
     j = rf.join(per, on="source_file", how="left")
     j = j.select("source_file", "station_id", "year", F.coalesce("lines", F.lit(0)).alias("lines"), _per_measure({m: F.col(m) for m in MEASURES}))
@@ -255,24 +276,8 @@ def feed_quality_audit(feed: DataFrame, files: DataFrame, stations: DataFrame) -
 
 def plausibility_flags(feed: DataFrame, files: DataFrame, stations: DataFrame) -> DataFrame:
     """Per resolved file and measure with an offender: count and extremes of values outside bounds."""
-
-    def flags(m: str, lower: float | None, upper: float | None, label: str) -> Column:
-        value, outside = F.col(m), F.lit(False)
-        if lower is not None:
-            outside = outside | (value < lower)
-        if upper is not None:
-            outside = outside | (value > upper)
-        offender = F.when(outside, value)
-        return F.struct(
-            F.lit(label).alias("flag_type"),
-            F.count(offender).alias("n_flagged"),
-            F.min(offender).alias("example_min"),
-            F.max(offender).alias("example_max"),
-        )
-
-    values = _measure_values(file_lines(feed, files, stations))
-    per = values.groupBy("source_file").agg(*[flags(*rule).alias(rule[0]) for rule in PLAUSIBILITY_BOUNDS])
-    per = per.select("source_file", _per_measure({m: F.col(m) for m, *_ in PLAUSIBILITY_BOUNDS})).filter("found.n_flagged > 0")
+    per = file_totals(feed, files, stations)
+    per = per.select("source_file", _per_measure({m: F.col(f"{m}_flags") for m, *_ in PLAUSIBILITY_BOUNDS})).filter("found.n_flagged > 0")
     rf = resolved_files(files, stations).select("source_file", "station_id", "year")
     return per.join(rf, on="source_file", how="inner").select("source_file", "station_id", "year", "variable", "found.*")
 

@@ -45,3 +45,10 @@ def test_the_first_build_of_a_store_types_the_lines_once(spark, made_up, scratch
     store.initialize(inputs.feed_lines, inputs.stations_raw)
     assert seen.value <= 2 * N_DAYS  # the line table and the latest arrival
     assert store.fact().count() == N_DAYS
+
+
+def test_a_gated_build_reads_the_feed_once_for_all_audits(made_up, scratch):
+    inputs, seen = made_up
+    steps = build.gated_build(inputs, scratch).collect()
+    assert steps[0]["detail"].startswith("1 files") and steps[2]["detail"].startswith(f"{N_DAYS} station-days")
+    assert seen.value <= 4 * N_DAYS  # audits, fact, quarantine, and whether there are lines at all
