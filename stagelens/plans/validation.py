@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -231,13 +232,21 @@ def key_violations(stations: DataFrame, fact: DataFrame, events: DataFrame) -> D
     no_keys, checks = F.lit(None), []
     tables = {"monitor_stations": stations, "station_daily": fact, "verified_events": events.withColumn("event_id", strip_ws("event_id"))}
     for table, (keys, filled) in TABLE_KEYS.items():
-        rows = tables[table]
-        again = rows.dropna(subset=list(keys)).groupBy(*keys).count().filter("count > 1").agg(F.sum(F.col("count") - 1).alias("v"), F.count(F.lit(1)).alias("k"))
-        checks.append(again.select(*found(table, "duplicate_key", F.lit(", ".join(keys)), F.col("v"), F.col("k"))))
-        nulls = rows.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in filled]).unpivot([], list(filled), "c", "v")
-        checks.append(nulls.select(*found(table, "not_null", F.col("c"), F.col("v"), no_keys)))
-    strays = fact.join(stations.select("station_id"), "station_id", "left_anti").agg(F.count(F.lit(1)).alias("v"))
-    checks.append(strays.select(*found("station_daily", "foreign_key", F.lit("station_id"), F.col("v"), no_keys)))
+        # Each table is read once: rows are counted by key, then the keys by their first column.
+        nulls = [F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in filled]
+        per_key = tables[table].groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *nulls)
+        again = (F.col("n") > 1) & reduce(and_, [F.col(k).isNotNull() for k in keys])
+        sums = {"rows": F.sum("n"), "v": F.sum(F.when(again, F.col("n") - 1)), "k": F.count_if(again)}
+        sums |= {f"null_{c}": F.sum(f"null_{c}") for c in filled}
+        found_here = per_key.groupBy(keys[0]).agg(*[v.alias(k) for k, v in sums.items()])
+        rules = [F.struct(*found(table, "duplicate_key", F.lit(", ".join(keys)), F.sum("v"), F.sum("k")))]
+        rules += [F.struct(*found(table, "not_null", F.lit(c), F.sum(f"null_{c}"), no_keys)) for c in filled]
+        if table == "station_daily":
+            known = stations.select("station_id").distinct().withColumn("known", F.lit(1))
+            found_here = found_here.join(known, "station_id", "left")
+            strays = F.sum(F.when(F.col("known").isNull(), F.col("rows")))
+            rules.append(F.struct(*found(table, "foreign_key", F.lit("station_id"), strays, no_keys)))
+        checks.append(found_here.agg(F.array(*rules).alias("rules")).select(F.inline("rules")))
     return reduce(DataFrame.unionByName, checks).filter(F.col("violations") > 0)
 
 

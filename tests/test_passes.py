@@ -52,3 +52,10 @@ def test_a_gated_build_reads_the_feed_once_for_all_audits(made_up, scratch):
     steps = build.gated_build(inputs, scratch).collect()
     assert steps[0]["detail"].startswith("1 files") and steps[2]["detail"].startswith(f"{N_DAYS} station-days")
     assert seen.value <= 4 * N_DAYS  # audits, fact, quarantine, and whether there are lines at all
+
+
+def test_key_checks_read_the_fact_once(made_up):
+    inputs, _ = made_up
+    fact, seen = counted(inputs.fact, "station_id")
+    assert validation.key_violations(inputs.stations_raw, fact, inputs.events).filter("table_name = 'station_daily'").isEmpty()
+    assert seen.value == N_DAYS
