@@ -342,14 +342,55 @@ def box_stats_of_counts(counted: DataFrame) -> DataFrame:
     return found.select("key.*", "n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers")
 
 
-def panel_box_counts(panel: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """Counts for :func:`box_stats_of_counts` of the whole merged panel, each station and each month, in one pass.
+def station_readings(panel: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """Each station of the merged panel with its readings as ``days``, an array of at most one entry a day.
 
-    Values are counted per station and month first; the groupings add these counts up.
+    The table is stored, so the panel is worked out once for all that is made from it.
     """
-    long = unpivot_measures(panel.withColumn("month", F.month("date")), ["station_id", "month"], measures)
-    counts = value_counts(long, ["station_id", "month", "measure"], "value")
-    groupings = {"none": F.lit(None), "station_id": F.col("station_id"), "month": F.col("month")}
+    ensure_checkpoint_dir(panel.sparkSession)
+    day = F.struct(F.month("date").alias("month"), *[F.col(m).cast("double").alias(m) for m in measures])
+    days = panel.select("station_id", day.alias("day")).repartition("station_id")
+    return days.groupBy("station_id").agg(F.collect_list("day").alias("days")).checkpoint()
+
+
+def station_box_stats(readings: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """Box-plot figures of each station and measure from :func:`station_readings`, without a further shuffle."""
+
+    def values(m: str) -> Column:
+        return F.sort_array(F.filter(F.transform("days", lambda d: d[m]), lambda v: v.isNotNull()))
+
+    def quantile(p: float) -> Column:
+        at = F.lit(p) * (F.size("v") - 1)
+        low, high = F.get("v", F.floor(at).cast("int")), F.get("v", F.ceil(at).cast("int"))
+        return low + (at - F.floor(at)) * (high - low)
+
+    lists = F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), values(m).alias("v")) for m in measures]))
+    boxes = readings.select(F.col("station_id").cast("string").alias("group_value"), lists).filter(F.size("v") > 0)
+    boxes = boxes.select("*", quantile(0.25).alias("q1"), quantile(0.5).alias("median"), quantile(0.75).alias("q3"))
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    boxes = boxes.withColumns({"low": F.col("q1") - reach, "high": F.col("q3") + reach})
+    return boxes.select(
+        F.lit("station_id").alias("grouping"),
+        "group_value",
+        "measure",
+        F.size("v").cast("long").alias("n"),
+        "q1",
+        "median",
+        "q3",
+        F.array_min(F.filter("v", lambda v: v >= F.col("low"))).alias("whisker_low"),
+        F.array_max(F.filter("v", lambda v: v <= F.col("high"))).alias("whisker_high"),
+        F.size(F.filter("v", lambda v: (v < F.col("low")) | (v > F.col("high")))).cast("long").alias("n_outliers"),
+    )
+
+
+def panel_box_counts(readings: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """Counts for :func:`box_stats_of_counts` of the whole panel and each month, from :func:`station_readings`.
+
+    Values are counted per month first; the whole panel adds these counts up.
+    """
+    long = unpivot_measures(readings.select(F.inline("days")), ["month"], measures)
+    counts = value_counts(long, ["month", "measure"], "value")
+    groupings = {"none": F.lit(None), "month": F.col("month")}
     groups = [F.struct(F.lit(k).alias("grouping"), v.cast("string").alias("group_value")) for k, v in groupings.items()]
     return counts.select(F.inline(F.array(*groups)), "measure", "value", "n")
 

@@ -59,3 +59,11 @@ def test_key_checks_read_the_fact_once(made_up):
     fact, seen = counted(inputs.fact, "station_id")
     assert validation.key_violations(inputs.stations_raw, fact, inputs.events).filter("table_name = 'station_daily'").isEmpty()
     assert seen.value == N_DAYS
+
+
+def test_box_plots_of_stations_need_no_shuffle_and_equal_the_general_ones(made_up):
+    panel = made_up[0].merged
+    boxes = profile.station_box_stats(profile.station_readings(panel))
+    assert "Exchange" not in boxes._jdf.queryExecution().executedPlan().toString()
+    expected = profile.box_stats(profile.box_input(panel, "station_id")).select(*boxes.columns)
+    assert sorted(boxes.collect()) == sorted(expected.collect())
